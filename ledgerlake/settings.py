@@ -44,18 +44,15 @@ def output_path(spark: SparkSession, *parts: str, root: str | None = None) -> st
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Jobs never invent a machine-local folder: the setting must be present, as
-    it is on a cluster.  Tests set it to a scratch folder before building
-    the session.
+    When the session names none, checkpoints go under the lake folder, which
+    lives in the warehouse and so on shared storage as well; a machine-local
+    temporary folder is never used.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "before running jobs that cut lineage or stream"
-        )
+        root = _join(lake_dir(spark), "_checkpoints")
     return root
 
 
