@@ -10,7 +10,9 @@ Here an exact order statistic is found by repeated narrowing instead:
    is its own slice, so a hot value can never make a slice that does not
    shrink;
 3. the slice holding the wanted rank becomes the new range, until the range
-   holds one distinct value or few enough rows to sort directly.
+   holds one distinct value or few enough rows to sort directly; all such
+   small slices of a round are ordered together in one job, by a window
+   partitioned by slice.
 
 Each round costs two distributed passes and shrinks the range by roughly the
 bucket count, so a trillion values need about three rounds.  Only bounded
@@ -24,7 +26,7 @@ import math
 from collections import defaultdict
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _INF = float("inf")
@@ -49,7 +51,7 @@ def order_statistics(
     column: str,
     ranks: list[int],
     buckets: int = 512,
-    direct_limit: int = 20_000,
+    direct_limit: int = 50_000,
 ) -> dict[int, float]:
     """Exact values at 0-based ascending ``ranks`` of the non-NULL, non-NaN values.
 
@@ -90,36 +92,60 @@ def order_statistics(
                 continue
             cuts = sorted({c for c in row["cuts"] if c is not None and math.isfinite(c) and row["lo"] < c < row["hi"]})
             splits = [-_INF, *cuts, _INF]
-            sliced = _slice_counts(part, splits)
+            keyed = _keyed(part, splits)
+            sliced = sorted(
+                (r["k"], r["n"]) for r in keyed.groupBy("k").agg(F.count(F.lit(1)).alias("n")).collect()
+            )
             starts, running = [], 0
             for key, count in sliced:
                 starts.append((running, running + count, key))
                 running += count
+            small: dict[int, list[tuple[int, int]]] = defaultdict(list)
             for k in ks:
                 r = k - base
-                start, _, key = next(s for s in starts if s[0] <= r < s[1])
+                start, stop, key = next(s for s in starts if s[0] <= r < s[1])
                 i, tie = divmod(key, 2)
                 if tie == 0:
                     found[k] = splits[i]
+                elif stop - start <= direct_limit:
+                    small[key].append((k, r - start))
                 else:
                     # the slice is (splits[i], splits[i+1]); the last one also holds +inf
                     new_lo = splits[i] if lo is None else max(lo, splits[i])
                     last = i + 1 == len(splits) - 1
                     new_hi = hi if last else (splits[i + 1] if hi is None else min(hi, splits[i + 1]))
                     pending[k] = (new_lo, new_hi, base + start)
+            if small:
+                found.update(_pick_within_slices(keyed, small))
         first = False
     return {k: found[k] for k in ranks}
 
 
-def _slice_counts(part: DataFrame, splits: list[float]) -> list[tuple[int, int]]:
-    """Rows per slice, ascending: slice ``2i`` holds values equal to ``splits[i]``,
-    slice ``2i+1`` the values strictly between ``splits[i]`` and ``splits[i+1]``."""
+def _keyed(part: DataFrame, splits: list[float]) -> DataFrame:
+    """Values with their slice ``k``: slice ``2i`` holds values equal to
+    ``splits[i]``, slice ``2i+1`` the values strictly between ``splits[i]``
+    and ``splits[i+1]`` (the last one also +inf), so slices sort like values."""
     bucketed = Bucketizer(splits=splits, inputCol="v", outputCol="b").transform(part)
     edges = F.array(*[F.lit(s) for s in splits])
     b = F.col("b").cast("int")
     key = b * 2 + F.when(F.col("v") == F.element_at(edges, b + 1), F.lit(0)).otherwise(F.lit(1))
-    rows = bucketed.groupBy(key.alias("k")).agg(F.count(F.lit(1)).alias("n")).collect()
-    return sorted((r["k"], r["n"]) for r in rows)
+    return bucketed.select("v", key.alias("k"))
+
+
+def _pick_within_slices(keyed: DataFrame, wanted: dict[int, list[tuple[int, int]]]) -> dict[int, float]:
+    """Values at 0-based offsets inside small slices, all slices in one job.
+
+    Each slice is ordered by a window partitioned by slice, so no task holds
+    more than one slice.
+    """
+    order = Window.partitionBy("k").orderBy("v")
+    numbered = keyed.where(F.col("k").isin(list(wanted))).withColumn("_r", F.row_number().over(order) - 1)
+    match = None
+    for key, pairs in wanted.items():
+        cond = (F.col("k") == key) & F.col("_r").isin(sorted({off for _, off in pairs}))
+        match = cond if match is None else match | cond
+    got = {(r["k"], r["_r"]): r["v"] for r in numbered.where(match).select("k", "_r", "v").collect()}
+    return {rank: got[(key, off)] for key, pairs in wanted.items() for rank, off in pairs}
 
 
 def value_count(df: DataFrame, column: str) -> int:
