@@ -113,7 +113,7 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40, b
     gone = stored(spark, gone, "dropped-lines")
     runs.close()
     gone = gone.groupBy(F.col("doc_id").alias("_id"), F.col("text_id").alias("_text_id")).agg(
-        F.flatten(F.collect_list("places")).alias("_gone")
+        F.array_distinct(F.flatten(F.collect_list("places"))).alias("_gone")
     )
     same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_text_id"))
     text = F.coalesce(docs["text"], F.lit(""))
