@@ -66,12 +66,12 @@ class WordTokens:
     """Token ids of texts, remembering those of words already seen.
 
     Right for tokenizers that never join characters across white space.  Where
-    the tokenizer also lowers case and parts letters from punctuation, forms such
-    as ``Word`` and ``word,`` share the work done for ``word``.  A full memory of
-    ``limit`` words starts anew.
+    the tokenizer also lowers case and parts letters from punctuation, ``Word``
+    and ``word,`` are looked up as ``word``, which keeps the memory small.  A
+    full memory of ``limit`` words starts anew.
     """
 
-    def __init__(self, spec: str, end_id: int, limit: int = 1_000_000):
+    def __init__(self, spec: str, end_id: int, limit: int = 600_000):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(spec)
@@ -81,40 +81,39 @@ class WordTokens:
         self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         whole, parts = self._ids(self.tokenizer, ["Größe.,"]), self._ids(self.letters, ["größe"]) + self._ids(self.tokenizer, [".,"])
         self.parts_letters = whole[0] == b"".join(parts)
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     @staticmethod
     def _ids(tokenizer, words: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    def _learn(self, words: set[bytes]) -> None:
-        plain, split, other = set(), [], []
-        for word in words:
-            text = word.decode()
-            core = text.rstrip(".,!?;:")
-            if self.parts_letters and core.isalpha() and unicodedata.is_normalized("NFC", core):
-                key, tail = core.lower().encode(), text[len(core) :].encode()
-                plain.add(key)
-                split.append((word, key, tail))
-                if tail and tail not in self.known:
-                    self.known[tail] = self._ids(self.tokenizer, [tail.decode()])[0]
-            else:
-                other.append(word)
-        for tokenizer, new in ((self.letters, [w for w in plain if w not in self.known]), (self.tokenizer, other)):
-            self.known.update(zip(new, self._ids(tokenizer, [w.decode() for w in new])))
-        for word, key, tail in split:
-            self.known[word] = self.known[key] + self.known[tail] if tail else self.known[key]
+    def _learn(self, words: list[bytes]) -> None:
+        if len(self.known) + len(words) > self.limit:
+            self.known.clear()
+        texts = {w: w.decode() for w in words}
+        plain = {w for w, t in texts.items() if self.parts_letters and t.isalpha() and t.islower() and unicodedata.is_normalized("NFC", t)}
+        for tokenizer, new in ((self.letters, list(plain)), (self.tokenizer, [w for w in texts if w not in plain])):
+            self.known.update(zip(new, self._ids(tokenizer, [texts[w] for w in new])))
 
     def encode(self, text: str | None) -> bytes:
         """Ids as little-endian unsigned 32-bit integers, the end id last."""
-        words = (text or "").encode().split()
+        data = (text or "").encode()
+        if folds := self.parts_letters and not any(s in data for s in self.special):
+            data = data.lower()
+        words = data.split()
         found = list(map(self.known.get, words))
         if None in found:
-            new = {w for w, f in zip(words, found) if f is None}
-            if len(self.known) + len(new) > self.limit:
-                self.known.clear()
-                new = set(words)
-            self._learn(new)
-            found = [self.known[w] for w in words]
+            open_ = [(i, w, w.rstrip(b".,") if folds else w) for i, (w, f) in enumerate(zip(words, found)) if f is None]
+            split = [(i, core, w[len(core) :]) if core[-1:].isalpha() or core[-1:] > b"\x7f" else (i, w, b"") for i, w, core in open_]
+            new = {part for _, core, tail in split for part in (core, tail) if part and part not in self.known}
+            if new:
+                self._learn(list(new))
+            for i, core, tail in split:
+                ids = [self.known.get(part) for part in (core, tail) if part]
+                if None in ids:
+                    self._learn([core, tail] if tail else [core])
+                    ids = [self.known[part] for part in (core, tail) if part]
+                found[i] = b"".join(ids)
         return b"".join(found) + self.end
 
 
