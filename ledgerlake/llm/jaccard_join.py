@@ -30,7 +30,9 @@ from ledgerlake.llm.components import components
 from ledgerlake.llm.hashing import mix, shingle_sets, text_slices
 
 #: Shingle counts are kept in 2**CELL_BITS cells; they only order shingles, so clashes cost speed, not links.
-CELL_BITS = 18
+CELL_BITS = 22
+#: Bits of a set's parity signature; two sets differ in at least as many shingles as their signatures in bits.
+PARITY_BITS = 1024
 #: Ids of documents to fetch are first narrowed by this many hash cells, whose list is small enough to broadcast.
 ID_CELLS = 1 << 17
 
@@ -40,16 +42,20 @@ def _cells(shingles: np.ndarray) -> np.ndarray:
 
 
 def shingle_levels(docs: DataFrame, words: int) -> np.ndarray:
-    """For each cell, how common its shingles are over all documents, on a logarithmic scale."""
+    """For each cell, how common its shingles are over all documents, on a logarithmic scale.
+
+    A task reports the cells that it fills clearly more often than chance would.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << CELL_BITS, np.int64)
+        counts = np.zeros(1 << CELL_BITS, np.int32)
         for batch in batches:
-            for _, data, offsets in text_slices(batch.column("text")):
-                found = np.concatenate(shingle_sets(data, offsets, words))
-                counts += np.bincount(_cells(found), minlength=1 << CELL_BITS)
-        cells = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells])], names=["cell", "n"])
+            found = [_cells(s) for _, d, o in text_slices(batch.column("text")) for s in shingle_sets(d, o, words)]
+            if found:
+                counts += np.bincount(np.concatenate(found), minlength=1 << CELL_BITS).astype(np.int32)
+        mean = counts.mean()
+        cells = np.flatnonzero(counts >= max(1, mean + 2 * mean**0.5))
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells], pa.int64())], names=["cell", "n"])
 
     counted = docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
     table = counted.toArrow()
@@ -64,7 +70,7 @@ def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
     longs = ["n_shingles", "digest_a", "digest_b"]
     schema = T.StructType(
         [docs.schema["doc_id"], *[T.StructField(c, T.LongType()) for c in longs]]
-        + [T.StructField("regions", T.ArrayType(T.LongType()))]
+        + [T.StructField(c, T.ArrayType(T.LongType())) for c in ("regions", "parity")]
     )
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,16 +82,29 @@ def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     reach = len(s) - -(-percent * len(s) // 100) + 1 if len(s) else 0
                     regions.append(s[np.lexsort((s, levels[_cells(s)]))[:reach]].view(np.int64))
                 digests = [np.array([mix(s ^ np.uint64(i)).sum(dtype=np.uint64) for s in sets]).view(np.int64) for i in (1, 2)]
+                bits = [np.bincount((s % np.uint64(PARITY_BITS)).astype(int), minlength=PARITY_BITS) % 2 for s in sets]
+                parity = pa.array([np.packbits(b.astype(bool)).view(np.int64) for b in bits], pa.list_(pa.int64()))
                 ends = np.append(0, np.cumsum([len(r) for r in regions])).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(regions)))
                 ids = batch.column("doc_id").slice(row, len(sets))
                 sizes = pa.array([len(s) for s in sets], pa.int64())
-                arrays = [ids, sizes, *map(pa.array, digests), lists]
+                arrays = [ids, sizes, *map(pa.array, digests), lists, parity]
                 yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
 
     return docs.select("doc_id", "text").mapInArrow(profile, schema)
 
 
+def _possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose parity signatures do not rule out a link."""
+    joined = pairs
+    for end in ("a", "b"):
+        side = classes.select(F.col("first_id").alias(end), F.col("n_shingles").alias(f"n_{end}"), F.col("parity").alias(f"parity_{end}"))
+        joined = joined.join(side, end)
+    bits = F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differ = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+    return joined.where(differ * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)).select("a", "b").distinct()
+
+
 def _links(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose whole texts are similar enough."""
     spark = docs.sparkSession
@@ -158,7 +177,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     profiles = stored(spark, _profiles(docs, words, percent), "shingle-profiles")
     digest = ["n_shingles", "digest_a", "digest_b"]
     classes = profiles.where("n_shingles > 0").groupBy(*digest).agg(
-        F.min("doc_id").alias("first_id"), F.min_by("regions", "doc_id").alias("regions")
+        F.min("doc_id").alias("first_id"), *[F.min_by(c, "doc_id").alias(c) for c in ("regions", "parity")]
     )
     classes = stored(spark, classes, "equal-sets")
     spread = classes.where("first_id IS NOT NULL").select(
@@ -171,7 +190,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         met = stored(spark, _meet(rows, pivots), "regions")
         pairs = met.select("doc_id", F.explode("hits").alias("hit"))
         pairs = pairs.select(F.least("doc_id", "hit").alias("a"), F.greatest("doc_id", "hit").alias("b")).distinct()
-        found = stored(spark, _links(docs, stored(spark, pairs, "candidates"), words, percent), "links")
+        pairs = stored(spark, _possible(stored(spark, pairs, "met-pairs"), classes, percent), "candidates")
+        found = stored(spark, _links(docs, pairs, words, percent), "links")
         if not found.isEmpty() or groups is None:
             links = found if links is None else links.unionAll(found)
             groups = stored(spark, components(links), "components")
