@@ -28,11 +28,6 @@ def strip_spaces(c: str | Column) -> Column:
     return F.trim(_col(c))
 
 
-def strip_whitespace(c: str | Column) -> Column:
-    """Remove leading and trailing whitespace of any Unicode kind (tabs, no-break spaces)."""
-    return F.regexp_replace(_col(c), r"^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$", "")
-
-
 def parse_event_time(text: str | Column) -> Column:
     """The instant an ISO 8601 date-time text denotes, or NULL.
 
@@ -46,8 +41,8 @@ def parse_event_time(text: str | Column) -> Column:
 
 def utc_date(ts: str | Column) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
-    days = F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int")
-    return F.date_from_unix_date(days)
+    micros, day = F.unix_micros(_col(ts)), F.lit(MICROS_PER_DAY)
+    return F.date_from_unix_date(F.call_function("div", micros - F.pmod(micros, day), day).cast("int"))
 
 
 def utc_month_start(ts: str | Column) -> Column:

@@ -67,7 +67,7 @@ class ScoreSteps:
         probs = [i / buckets for i in range(1, buckets)]
         cut_row = per_score.agg(F.percentile_approx("score", probs, 20 * buckets).alias("cuts")).first()
         cuts = sorted({c for c in (cut_row["cuts"] or []) if c is not None and math.isfinite(c)})
-        splits = [-math.inf, *cuts, math.inf]
+        splits = [-math.inf, *(cuts or [0.0]), math.inf]
         bucketed = Bucketizer(splits=splits, inputCol="score", outputCol="_bucket").transform(per_score)
         bucketed = bucketed.withColumn("_bucket", F.col("_bucket").cast("int"))
         totals = {

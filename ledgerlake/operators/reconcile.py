@@ -31,9 +31,7 @@ def _count(df: DataFrame, name: str) -> DataFrame:
 
 def _sum(df: DataFrame, column: str, name: str, keep_nan: bool = True) -> DataFrame:
     stats = df.agg(*money.amount_stats(column, name))
-    value = money.rounded_total(name, empty_as_zero=True)
-    if not keep_nan:
-        value = F.round(F.coalesce(F.col(f"{name}__sum"), F.lit(0).cast(money.AMOUNT_DECIMAL)), 2).cast("double")
+    value = money.rounded_total(name, empty_as_zero=True, keep_nan=keep_nan)
     return stats.select(value.alias(name))
 
 

@@ -4,8 +4,8 @@ Spark's exact ``percentile`` keeps every distinct value of a group in one
 buffer, so at scale the final merge holds the whole column in one task.
 Here an exact order statistic is found by repeated narrowing instead:
 
-1. approximate quantiles (a mergeable sketch) cut the current value range
-   into about ``buckets`` slices;
+1. the range's smallest and largest value and approximate quantiles (a
+   mergeable sketch) between them cut it into about ``buckets`` slices;
 2. one aggregate counts the rows per slice; a run of values equal to a cut
    is its own slice, so a hot value can never make a slice that does not
    shrink;
@@ -17,7 +17,7 @@ Here an exact order statistic is found by repeated narrowing instead:
 Each round costs two distributed passes and shrinks the range by roughly the
 bucket count, so a trillion values need about three rounds.  Only bounded
 results reach the driver: a few hundred cuts and slice counts per round, and
-at most ``direct_limit`` values in the last round.
+the wanted values.
 """
 
 from __future__ import annotations
@@ -84,14 +84,8 @@ def order_statistics(
                 for k in ks:
                     found[k] = row["lo"]
                 continue
-            if n <= direct_limit:
-                offsets = sorted(k - base for k in ks)
-                head = [r["v"] for r in part.orderBy("v").limit(offsets[-1] + 1).collect()]
-                for k in ks:
-                    found[k] = head[k - base]
-                continue
-            cuts = sorted({c for c in row["cuts"] if c is not None and math.isfinite(c) and row["lo"] < c < row["hi"]})
-            splits = [-_INF, *cuts, _INF]
+            ends = [row["lo"], row["hi"], *(row["cuts"] or [])]
+            splits = [-_INF, *sorted({c for c in ends if math.isfinite(c)} or {0.0}), _INF]
             keyed = _keyed(part, splits)
             sliced = sorted(
                 (r["k"], r["n"]) for r in keyed.groupBy("k").agg(F.count(F.lit(1)).alias("n")).collect()
@@ -110,11 +104,7 @@ def order_statistics(
                 elif stop - start <= direct_limit:
                     small[key].append((k, r - start))
                 else:
-                    # the slice is (splits[i], splits[i+1]); the last one also holds +inf
-                    new_lo = splits[i] if lo is None else max(lo, splits[i])
-                    last = i + 1 == len(splits) - 1
-                    new_hi = hi if last else (splits[i + 1] if hi is None else min(hi, splits[i + 1]))
-                    pending[k] = (new_lo, new_hi, base + start)
+                    pending[k] = (splits[i], splits[i + 1], base + start)
             if small:
                 found.update(_pick_within_slices(keyed, small))
         first = False
@@ -124,11 +114,12 @@ def order_statistics(
 def _keyed(part: DataFrame, splits: list[float]) -> DataFrame:
     """Values with their slice ``k``: slice ``2i`` holds values equal to
     ``splits[i]``, slice ``2i+1`` the values strictly between ``splits[i]``
-    and ``splits[i+1]`` (the last one also +inf), so slices sort like values."""
+    and ``splits[i+1]``, so slices sort like values."""
     bucketed = Bucketizer(splits=splits, inputCol="v", outputCol="b").transform(part)
     edges = F.array(*[F.lit(s) for s in splits])
     b = F.col("b").cast("int")
     key = b * 2 + F.when(F.col("v") == F.element_at(edges, b + 1), F.lit(0)).otherwise(F.lit(1))
+    key = F.when(F.col("v") == F.lit(_INF), F.lit(2 * len(splits) - 2)).otherwise(key)
     return bucketed.select("v", key.alias("k"))
 
 

@@ -40,7 +40,9 @@ def _bucket(buckets: int):
 
 
 def _identity():
-    return F.sha2(F.to_json(F.struct(*_PROFILE_COLUMNS)), 256)
+    """Equal for equal versions only; the update time counts to the microsecond."""
+    values = [F.unix_micros(c).alias(c) if c == "profile_updated_at" else F.col(c) for c in _PROFILE_COLUMNS]
+    return F.sha2(F.to_json(F.struct(*values)), 256)
 
 
 def _derive(versions: DataFrame) -> DataFrame:

@@ -117,7 +117,7 @@ def ols_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     model = models.fit_least_squares(frame, TARGET, FEATURES)
     scored = models.predict(model, frame.select(TARGET, *FEATURES), FEATURES)
     path = settings.output_path(spark, "predictions", "least_squares")
-    sinks.overwrite_parquet(scored, path)
+    scored.write.parquet(path, mode="overwrite")
     return spark.read.parquet(path)
 
 
@@ -132,7 +132,7 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     path = _model_path(spark, "least_squares")
     models.save_model(model, path)
     scored = models.predict(model, frame, FEATURES)
-    sinks.overwrite_parquet(scored, settings.output_path(spark, "predictions", "least_squares"))
+    scored.write.parquet(settings.output_path(spark, "predictions", "least_squares"), mode="overwrite")
     reloaded = models.load_model(path)
     again = models.predict(reloaded, scored, FEATURES, output="reloaded_prediction")
     return again.select(TARGET, *FEATURES, "prediction", "reloaded_prediction")
@@ -288,9 +288,8 @@ def modelling_run(spark: SparkSession, data_dir: str) -> DataFrame:
     features = [c for c in frame.columns if c != TARGET]
     ols = models.fit_least_squares(frame, TARGET, features)
     models.save_model(ols, _model_path(spark, "least_squares"))
-    sinks.overwrite_parquet(
-        models.predict(ols, frame, features), settings.output_path(spark, "predictions", "least_squares")
-    )
+    predictions = settings.output_path(spark, "predictions", "least_squares")
+    models.predict(ols, frame, features).write.parquet(predictions, mode="overwrite")
     framed = labels.risk_label(frame, TARGET, LABEL).select(LABEL, *features)
     report = validation.validate_models(framed, LABEL, features, model_dir=settings.output_path(spark, "models"))
     sinks.write_validation_report_json(report, settings.output_path(spark, "reports", "model_validation"))

@@ -60,10 +60,16 @@ def history_frame(spark: SparkSession, data_dir: str, with_update_time: bool = F
 
 
 def write_layer(spark: SparkSession, df: DataFrame, table: str, lake_dir: str | None = None) -> DataFrame:
-    """Replace a layer table and return it read back under its schema."""
+    """Replace a layer table and return it read back under its schema.
+
+    Rows are rebalanced on the partition columns, so that few tasks write each
+    partition folder and adaptive execution splits a heavy one.
+    """
     layer, name, parts, schema = LAYER_TABLES[table]
     path = settings.layer_path(spark, layer, name, lake_dir)
-    sinks.overwrite_parquet(df.select(*schemas.column_names(schema)), path, *parts)
+    rows = df.select(*schemas.column_names(schema))
+    rows = rows.hint("rebalance", *parts) if parts else rows
+    rows.write.parquet(path, mode="overwrite", partitionBy=list(parts) or None)
     return readers.read_layer(spark, path, schema)
 
 
@@ -117,7 +123,7 @@ def strict_validation_split(spark: SparkSession, data_dir: str, lake_dir: str |
     """
     split = layers.strict_validation_split(bronze_frame(spark, data_dir), raw_customers(spark, data_dir))
     path = settings.layer_path(spark, "silver", "strict_validation_split", lake_dir)
-    sinks.overwrite_parquet(split, path, "is_valid")
+    split.write.parquet(path, mode="overwrite", partitionBy="is_valid")
     return readers.read_layer(spark, path, split.schema)
 
 
@@ -279,8 +285,4 @@ def transactions_csv_export(spark: SparkSession, data_dir: str, lake_dir: str |
     """Export silver payments as one CSV file with a header, replacing the last export."""
     cols = ["transaction_id", "customer_id", "event_date", "amount", "currency", "merchant_category"]
     path = settings.output_path(spark, "exports", "silver_transactions_csv", root=lake_dir)
-    sinks.overwrite_csv(silver_frame(spark, data_dir).select(*cols), path, single_file=True)
-    fields = {f.name: f for f in schemas.SILVER.fields}
-    from pyspark.sql.types import StructType
-
-    return readers.read_fixed(spark, path, StructType([fields[c] for c in cols]), fmt="csv")
+    return sinks.export_csv(silver_frame(spark, data_dir).select(*cols), path)
