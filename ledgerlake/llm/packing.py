@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import os
 import unicodedata
 from array import array
 from collections.abc import Iterator
@@ -78,9 +80,15 @@ class WordTokens:
         self.end, self.limit = np.uint32(end_id).tobytes(), limit
         self.known: dict[bytes, bytes] = {}
         self.letters = Tokenizer(self.tokenizer.model)
-        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.Split(" ", "removed"), to_bytes])
         whole, parts = self._ids(self.tokenizer, ["Größe.,"]), self._ids(self.letters, ["größe"]) + self._ids(self.tokenizer, [".,"])
-        self.parts_letters = whole[0] == b"".join(parts)
+        suffix = json.loads(spec)["model"].get("end_of_word_suffix") or ""
+        final = {i: t for t, i in self.tokenizer.get_vocab(with_added_tokens=False).items() if suffix and t.endswith(suffix)}
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_word[list(final)] = True
+        every_byte = sum(len(t) == 1 + len(suffix) for t in final.values()) >= 256
+        self.parts_letters = every_byte and whole[0] == b"".join(parts)
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     @staticmethod
@@ -91,9 +99,19 @@ class WordTokens:
         if len(self.known) + len(words) > self.limit:
             self.known.clear()
         texts = {w: w.decode() for w in words}
-        plain = {w for w, t in texts.items() if self.parts_letters and t.isalpha() and t.islower() and unicodedata.is_normalized("NFC", t)}
-        for tokenizer, new in ((self.letters, list(plain)), (self.tokenizer, [w for w in texts if w not in plain])):
-            self.known.update(zip(new, self._ids(tokenizer, [texts[w] for w in new])))
+        plain = {w: t for w, t in texts.items() if self.parts_letters and t.isalpha() and t.islower() and unicodedata.is_normalized("NFC", t)}
+        if plain:
+            self.known.update(zip(plain, self._joined_ids(" ".join(plain.values()))))
+        if other := [w for w in texts if w not in plain]:
+            self.known.update(zip(other, self._ids(self.tokenizer, [texts[w] for w in other])))
+
+    def _joined_ids(self, text: str) -> Iterator[bytes]:
+        """Ids of each word of a text of plain words, from one call of the tokenizer."""
+        [found] = self.letters.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(found.ids, np.uint32)
+        ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+        data = ids.tobytes()
+        return (data[start:end] for start, end in zip([0, *ends], ends))
 
     def encode(self, text: str | None) -> bytes:
         """Ids as little-endian unsigned 32-bit integers, the end id last."""
@@ -136,6 +154,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 1, window: int = 20
         spec = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
         tokens = WordTokens(spec.value, end_id)
         sequence = TaskContext.get().partitionId() << 40
         pieces: list[tuple] = []
