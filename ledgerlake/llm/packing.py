@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -78,7 +79,7 @@ class WordTokens:
 
         self.tokenizer = Tokenizer.from_str(spec)
         self.end, self.limit = np.uint32(end_id).tobytes(), limit
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[str, bytes] = {}
         self.letters = Tokenizer(self.tokenizer.model)
         to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.letters.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.Split(" ", "removed"), to_bytes])
@@ -89,21 +90,18 @@ class WordTokens:
         self.ends_word[list(final)] = True
         every_byte = sum(len(t) == 1 + len(suffix) for t in final.values()) >= 256
         self.parts_letters = every_byte and whole[0] == b"".join(parts)
-        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     @staticmethod
     def _ids(tokenizer, words: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    def _learn(self, words: list[bytes]) -> None:
-        if len(self.known) + len(words) > self.limit:
-            self.known.clear()
-        texts = {w: w.decode() for w in words}
-        plain = {w: t for w, t in texts.items() if self.parts_letters and t.isalpha() and t.islower() and unicodedata.is_normalized("NFC", t)}
+    def _learn(self, words: set[str]) -> None:
+        plain = [w for w in words if self.parts_letters and w.isalpha() and w.islower() and unicodedata.is_normalized("NFC", w)]
         if plain:
-            self.known.update(zip(plain, self._joined_ids(" ".join(plain.values()))))
-        if other := [w for w in texts if w not in plain]:
-            self.known.update(zip(other, self._ids(self.tokenizer, [texts[w] for w in other])))
+            self.known.update(zip(plain, self._joined_ids(" ".join(plain)), strict=True))
+        other = list(words.difference(plain))
+        self.known.update(zip(other, self._ids(self.tokenizer, other)))
 
     def _joined_ids(self, text: str) -> Iterator[bytes]:
         """Ids of each word of a text of plain words, from one call of the tokenizer."""
@@ -113,29 +111,45 @@ class WordTokens:
         data = ids.tobytes()
         return (data[start:end] for start, end in zip([0, *ends], ends))
 
-    def encode(self, text: str | None) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers, the end id last."""
-        data = (text or "").encode()
-        if folds := self.parts_letters and not any(s in data for s in self.special):
-            data = data.lower()
-        words = data.split()
-        found = list(map(self.known.get, words))
-        if None in found:
-            open_ = [(i, w, w.rstrip(b".,") if folds else w) for i, (w, f) in enumerate(zip(words, found)) if f is None]
-            split = [(i, core, w[len(core) :]) if core[-1:].isalpha() or core[-1:] > b"\x7f" else (i, w, b"") for i, w, core in open_]
-            new = {part for _, core, tail in split for part in (core, tail) if part and part not in self.known}
-            if new:
-                self._learn(list(new))
-            for i, core, tail in split:
-                ids = [self.known.get(part) for part in (core, tail) if part]
-                if None in ids:
-                    self._learn([core, tail] if tail else [core])
-                    ids = [self.known[part] for part in (core, tail) if part]
-                found[i] = b"".join(ids)
-        return b"".join(found) + self.end
-
-
-def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 1, window: int = 2048, pool_tokens: int = 4 << 20) -> DataFrame:
+    def _look_up(self, words: list[str]) -> list[bytes]:
+        """Ids of distinct words; a word and the punctuation after it are remembered apart."""
+        cores = [w.rstrip(".,") if self.parts_letters else w for w in words]
+        parts = [(c, w[len(c) :]) if c != w and c[-1:].isalpha() else (w, "") for c, w in zip(cores, words)]
+        wanted = {p for both in parts for p in both}
+        new = wanted.difference(self.known)
+        if len(self.known) + len(new) > self.limit:
+            self.known.clear()
+            new = wanted
+        self._learn(new)
+        return [self.known[core] + self.known[tail] for core, tail in parts]
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers, the end id last; NULL is empty."""
+        texts = pc.fill_null(texts, "")
+        folded = pc.ascii_lower(texts) if self.parts_letters else texts
+        words = pc.ascii_split_whitespace(folded)
+        coded = words.flatten().dictionary_encode()
+        ids = self._look_up(coded.dictionary.to_pylist())
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.uint32)))
+        taken = lists.take(coded.indices)
+        bounds = (4 * taken.offsets.to_numpy()[words.offsets.to_numpy()].astype(int)).tolist()
+        data = taken.values.to_numpy().tobytes()
+        found = [data[start:end] + self.end for start, end in zip(bounds, bounds[1:])]
+        for special in self.special:  # lowering case could make or break one
+            for i in np.flatnonzero(pc.match_substring(folded, special.lower()).to_numpy(zero_copy_only=False)):
+                found[i] = self._ids(self.tokenizer, [texts[int(i)].as_py()])[0] + self.end
+        return found
+
+
+def pack(
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int = 1,
+    window: int = 2048,
+    pool_tokens: int = 4 << 20,
+    group_bytes: int = 16 << 20,
+) -> DataFrame:
     """Cut documents into pieces and give each a place in a sequence of at most ``window`` tokens.
 
     Documents are tokenised whole and end with ``end_id``; NULL text is empty.
@@ -171,11 +185,18 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 1, window: int = 20
                 yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
             sequence += 1 + max(n for n, _ in places)
 
+        def encoded(batch: pa.RecordBatch) -> Iterator[tuple[object, bytes]]:
+            """Document ids and token ids, taking texts of about ``group_bytes`` at a time."""
+            sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy()
+            group = np.cumsum(sizes, dtype=np.int64) // group_bytes
+            cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(sizes)]
+            for start, end in zip(cuts, cuts[1:]):
+                part = batch.slice(start, end - start)
+                yield from zip(part.column("doc_id").to_pylist(), tokens.encode(part.column("text")))
+
         for batch in batches:
             id_type = batch.column("doc_id").type
-            texts = batch.column("text")
-            for i, doc in enumerate(batch.column("doc_id").to_pylist()):
-                ids = tokens.encode(texts[i].as_py())
+            for doc, ids in encoded(batch):
                 total = len(ids) // 4
                 pieces += [(doc, at, ids[4 * at : 4 * (at + window)], total) for at in range(0, total, window)]
                 held += total
