@@ -70,11 +70,11 @@ class WordTokens:
 
     Right for tokenizers that never join characters across white space.  Where
     the tokenizer also lowers case and parts letters from punctuation, ``Word``
-    and ``word,`` are looked up as ``word``, which keeps the memory small.  A
-    full memory of ``limit`` words starts anew.
+    and ``word,`` are looked up as ``word``, which keeps the memory small.  It
+    holds ``limit`` words; frequent ones come early, so later ones are looked up anew.
     """
 
-    def __init__(self, spec: str, end_id: int, limit: int = 600_000):
+    def __init__(self, spec: str, end_id: int, limit: int = 200_000):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(spec)
@@ -98,10 +98,10 @@ class WordTokens:
 
     def _learn(self, words: set[str]) -> None:
         plain = [w for w in words if self.parts_letters and w.isalpha() and w.islower() and unicodedata.is_normalized("NFC", w)]
-        if plain:
-            self.known.update(zip(plain, self._joined_ids(" ".join(plain)), strict=True))
         other = list(words.difference(plain))
-        self.known.update(zip(other, self._ids(self.tokenizer, other)))
+        for i in range(0, max(len(plain), len(other)), 2000):  # the tokenizer's own objects are large
+            self.known.update(zip(plain[i : i + 2000], self._joined_ids(" ".join(plain[i : i + 2000])), strict=True))
+            self.known.update(zip(other[i : i + 2000], self._ids(self.tokenizer, other[i : i + 2000])))
 
     def _joined_ids(self, text: str) -> Iterator[bytes]:
         """Ids of each word of a text of plain words, from one call of the tokenizer."""
@@ -115,13 +115,13 @@ class WordTokens:
         """Ids of distinct words; a word and the punctuation after it are remembered apart."""
         cores = [w.rstrip(".,") if self.parts_letters else w for w in words]
         parts = [(c, w[len(c) :]) if c != w and c[-1:].isalpha() else (w, "") for c, w in zip(cores, words)]
-        wanted = {p for both in parts for p in both}
-        new = wanted.difference(self.known)
-        if len(self.known) + len(new) > self.limit:
-            self.known.clear()
-            new = wanted
+        new = {p for both in parts for p in both}.difference(self.known)
         self._learn(new)
-        return [self.known[core] + self.known[tail] for core, tail in parts]
+        ids = [self.known[core] + self.known[tail] for core, tail in parts]
+        if len(self.known) > self.limit:
+            for word in new:
+                del self.known[word]
+        return ids
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers, the end id last; NULL is empty."""
@@ -148,7 +148,7 @@ def pack(
     end_id: int = 1,
     window: int = 2048,
     pool_tokens: int = 4 << 20,
-    group_bytes: int = 16 << 20,
+    group_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Cut documents into pieces and give each a place in a sequence of at most ``window`` tokens.
 
@@ -177,8 +177,8 @@ def pack(
         def placed() -> Iterator[pa.RecordBatch]:
             nonlocal sequence
             places = best_fit([len(p[2]) // 4 for p in pieces], window)
-            for i in range(0, len(pieces), 2000):
-                part, where = pieces[i : i + 2000], places[i : i + 2000]
+            for i in range(0, len(pieces), 500):
+                part, where = pieces[i : i + 500], places[i : i + 500]
                 ids = pa.array([p[0] for p in part], id_type)
                 columns = zip(*[(p[1], len(p[2]) // 4, p[3], sequence + n, at) for p, (n, at) in zip(part, where)])
                 arrays = [ids, *[pa.array(c, pa.int64()) for c in columns], pa.array([p[2] for p in part], pa.binary())]
