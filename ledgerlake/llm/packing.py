@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import string
 import unicodedata
 from array import array
 from collections.abc import Iterator
@@ -83,7 +84,7 @@ class WordTokens:
         self.letters = Tokenizer(self.tokenizer.model)
         to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.letters.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.Split(" ", "removed"), to_bytes])
-        whole, parts = self._ids(self.tokenizer, ["Größe.,"]), self._ids(self.letters, ["größe"]) + self._ids(self.tokenizer, [".,"])
+        whole, parts = self._ids(self.tokenizer, ["Größe.,$&"]), self._ids(self.letters, ["größe"]) + self._ids(self.tokenizer, [".,$&"])
         suffix = json.loads(spec)["model"].get("end_of_word_suffix") or ""
         final = {i: t for t, i in self.tokenizer.get_vocab(with_added_tokens=False).items() if suffix and t.endswith(suffix)}
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
@@ -113,7 +114,7 @@ class WordTokens:
 
     def _look_up(self, words: list[str]) -> list[bytes]:
         """Ids of distinct words; a word and the punctuation after it are remembered apart."""
-        cores = [w.rstrip(".,") if self.parts_letters else w for w in words]
+        cores = [w.rstrip(string.punctuation) if self.parts_letters else w for w in words]
         parts = [(c, w[len(c) :]) if c != w and c[-1:].isalpha() else (w, "") for c, w in zip(cores, words)]
         new = {p for both in parts for p in both}.difference(self.known)
         self._learn(new)
@@ -148,7 +149,7 @@ def pack(
     end_id: int = 1,
     window: int = 2048,
     pool_tokens: int = 4 << 20,
-    group_bytes: int = 4 << 20,
+    group_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Cut documents into pieces and give each a place in a sequence of at most ``window`` tokens.
 
