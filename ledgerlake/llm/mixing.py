@@ -4,65 +4,71 @@ from __future__ import annotations
 
 import heapq
 import math
+from array import array
+from bisect import bisect_right
+from collections.abc import Iterator
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.common import stored
 
-def fair_cycle(quotas: dict[str, int]) -> dict[str, list[int]]:
-    """The slots of one cycle that each source gets, ``quotas[source]`` of them.
+#: Weight of a source without a target, as a share of all targets: its text follows when the others have run out.
+UNNAMED = 1e-15
 
-    Block ``j`` of a source with weight ``w`` is released at ``floor(j / w)`` and
-    due at ``ceil((j + 1) / w)``; every slot takes the released block that is due
-    first.  After any number of slots each source has had its share to within
-    less than one block.
-    """
-    length = sum(quotas.values())
-    waiting = [(0, -(-length // q), s, 0) for s, q in quotas.items() if q]
-    heapq.heapify(waiting)
-    ready: list[tuple[int, str, int]] = []
-    slots: dict[str, list[int]] = {s: [] for s in quotas}
-    for slot in range(length):
-        while waiting and waiting[0][0] <= slot:
-            _, due, source, j = heapq.heappop(waiting)
-            heapq.heappush(ready, (due, source, j))
-        _, source, j = heapq.heappop(ready)
-        slots[source].append(slot)
-        q, j = quotas[source], j + 1
-        if j < q:
-            heapq.heappush(waiting, (j * length // q, -(-(j + 1) * length // q), source, j))
-    return slots
-
-
-def _quotas(weights: dict[str, float], slots: int) -> dict[str, int]:
-    """Whole slots in proportion to the weights, at least one each."""
-    total = sum(weights.values())
-    return {s: max(1, round(slots * w / total)) for s, w in weights.items()}
-
-
-def schedule(blocks: dict[str, int], weights: dict[str, float], cycle: int) -> list[tuple]:
-    """Phases of the mix, as rows for :func:`mix_sources`.
-
-    In each phase the sources that still have blocks share the slots by their
-    weights; a phase ends when the next source runs out.  There are at most two
-    phases for each source.
+
+def fair_order(blocks: np.ndarray, weights: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The source and the number of the block in each slot, for sources of so many ``blocks``.
+
+    In the ideal mix the sources that still have blocks share every slot by their
+    weights.  A block is released in the slot where its ideal share begins and due
+    in the slot where it ends; every slot takes the released block that is due
+    first.  After any number of slots each source is within one block of the
+    ideal.  Memory grows with the number of sources, not of blocks.
     """
-    left, done, start, rows = dict(blocks), dict.fromkeys(blocks, 0), 0, []
-    while active := {s: weights[s] for s, n in left.items() if n}:
-        quotas = _quotas(active, max(cycle, len(active)))
-        turns = min(left[s] // q for s, q in quotas.items())
-        if not turns:
-            share = min(left[s] / q for s, q in quotas.items())
-            quotas = {s: min(left[s], max(1, math.ceil(q * share))) for s, q in quotas.items()}
-            turns = 1
-        length = sum(quotas.values())
-        for source, slots in fair_cycle(quotas).items():
-            n = quotas[source] * turns
-            rows.append((source, done[source], done[source] + n, start, length, quotas[source], slots))
-            done[source] += n
-            left[source] -= n
-        start += length * turns
-    return rows
+    n, levels = len(blocks), blocks / weights
+    order = np.argsort(levels, kind="stable")
+    ends = array("d", levels[order])
+    ended = array("d", [0, *np.cumsum(blocks[order])])
+    sharing = array("d", [*np.cumsum(weights[order][::-1])[::-1], 0])
+
+    def ideal(source: int, block: int) -> float:
+        """Slots gone by when the ideal mix has taken ``block`` blocks of the source."""
+        level = block / weight[source]
+        passed = bisect_right(ends, level)
+        return round(ended[passed] + level * sharing[passed], 6)
+
+    weight, left, done = array("d", weights), array("q", blocks), array("q", bytes(8 * n))
+    ready = [math.ceil(ideal(s, 1)) * n + s for s in range(n)]
+    heapq.heapify(ready)
+    waiting: list[int] = []
+    for slot in range(sum(left)):
+        while waiting and (waiting[0] < (slot + 1) * n or not ready):
+            source = heapq.heappop(waiting) % n
+            heapq.heappush(ready, math.ceil(ideal(source, done[source] + 1)) * n + source)
+        source = heapq.heappop(ready) % n
+        yield source, done[source]
+        done[source] += 1
+        if done[source] < left[source]:
+            heapq.heappush(waiting, math.floor(ideal(source, done[source])) * n + source)
+
+
+def _schedule(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slots of all blocks, from the rows ``mix_source, blocks, weight`` of all sources."""
+    sources = pa.Table.from_batches(found) if (found := list(batches)) else None
+    if not sources:
+        return
+    names = sources["mix_source"].combine_chunks()
+    order = fair_order(sources["blocks"].to_numpy(), sources["weight"].to_numpy())
+    slot = 0
+    while part := list(islice(order, 50_000)):
+        source, block = (pa.array(c, pa.int64()) for c in zip(*part))
+        slots = pa.array(range(slot, slot + len(part)), pa.int64())
+        yield pa.RecordBatch.from_arrays([names.take(source), block, slots], names=["mix_source", "mix_block", "mix_slot"])
+        slot += len(part)
 
 
 def mix_sources(
@@ -70,23 +76,22 @@ def mix_sources(
     weights: dict[str, float] | None = None,
     flatten: float = 0.5,
     block_chars: int = 20_000,
-    cycle: int = 1000,
     max_sources: int = 200,
 ) -> DataFrame:
     """Give every document its place in a mix with the target share of each source.
 
     ``weights`` names the target weight of each source; sources that it leaves
-    out weigh nothing beyond their first slot in a cycle.  Without it a source
-    weighs its number of characters to the power ``flatten``.  Documents of a
-    source are shuffled by hash and cut into blocks of ``block_chars``
-    characters; a longer document fills several blocks.  Sources beyond the
-    ``max_sources`` largest are mixed as one.  No document is dropped or
-    repeated: once a source has run out, the others share its slots.
+    out follow when the others have run out.  Without it a source weighs its
+    number of characters to the power ``flatten``.  Documents of a source are
+    shuffled by hash and cut into blocks of ``block_chars`` characters; a longer
+    document fills several blocks.  Sources beyond the ``max_sources`` largest
+    are mixed as one.  No document is dropped or repeated: once a source has run
+    out, the others share its slots.
 
     Adds ``mix_source``, ``mix_block``, ``mix_slot`` and ``mix_place`` (the order
     inside a slot), replacing columns so named.  Read in order of slot and place,
-    the documents follow the target.  A NULL source is a source of its own, and
-    NULL or empty text counts as one character.
+    the documents follow the target to within one block of each source.  A NULL
+    source is a source of its own, and NULL or empty text counts as one character.
     """
     spark = docs.sparkSession
     added = ["mix_source", "mix_block", "mix_slot", "mix_place"]
@@ -94,20 +99,22 @@ def mix_sources(
     size = F.greatest(F.coalesce(F.length("text"), F.lit(1)), F.lit(1)).cast("long")
     source = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("NULL"))
     sized = docs.withColumns({"_source": source, "_size": size})
-    totals = sized.groupBy("_source").agg(F.sum("_size").alias("chars"), F.count(F.lit(1)).alias("n"))
-    largest = totals.orderBy(F.desc("chars"), "_source").limit(max_sources).collect()
-    n_docs = docs.count()
-    named = [r["_source"] for r in largest]
-    rest_docs = n_docs - sum(r["n"] for r in largest)
-    chars = {r["_source"]: r["chars"] for r in largest}
-    if rest_docs:
-        chars["rest"] = totals.where(~F.col("_source").isin(named)).agg(F.sum("chars")).first()[0]
+    totals = sized.groupBy("_source").agg(F.sum("_size").alias("chars"))
+    named = [r["_source"] for r in totals.orderBy(F.desc("chars"), "_source").limit(max_sources).collect()]
+    pool = F.when(F.col("_source").isin(named), F.col("_source")).otherwise("rest")
+    totals = totals.groupBy(pool.alias("mix_source")).agg(F.sum("chars").alias("chars"))
     if weights is None:
-        weight = {s: n**flatten for s, n in chars.items()}
+        weighed = totals.withColumn("weight", F.pow("chars", F.lit(flatten)))
     else:
-        weight = {s: max(weights.get(s[1:], 0.0), 1e-9) for s in chars}
-    pool = F.when(F.col("_source").isin(named), F.col("_source")).otherwise("rest")
-    groups = n_docs // 2000 + 1
+        least = UNNAMED * (sum(weights.values()) or 1.0)
+        targets = spark.createDataFrame([(f"={s}", float(w)) for s, w in weights.items()], "mix_source string, target double")
+        weight = F.greatest(F.coalesce("target", F.lit(least)), F.lit(least))
+        weighed = totals.join(targets, "mix_source", "left").withColumn("weight", weight)
+    blocks = F.ceil(F.col("chars") / block_chars).alias("blocks")
+    one_task = weighed.select("mix_source", blocks, "weight").repartition(1).sortWithinPartitions("mix_source")
+    plan = one_task.mapInArrow(_schedule, "mix_source string, mix_block long, mix_slot long")
+    plan = stored(spark, plan, "mix-slots")
+    groups = docs.count() // 2000 + 1
     order = F.xxhash64("doc_id", F.lit("mix"))
     sized = sized.withColumns({"_source": pool, "_group": F.pmod(order, F.lit(groups)), "_order": order})
     before = Window.partitionBy("_source").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
@@ -118,20 +125,11 @@ def mix_sources(
     placed = sized.withColumn("_before", F.coalesce(F.sum("_size").over(inside), F.lit(0)))
     placed = placed.join(offsets, ["_source", "_group"])
     at = F.col("_offset") + F.col("_before")
-    placed = placed.withColumns({"mix_block": F.expr(f"(_offset + _before) div {block_chars}"), "mix_place": at % block_chars})
-    plan = spark.createDataFrame(
-        schedule({s: -(-n // block_chars) for s, n in chars.items()}, weight, cycle),
-        "mix_source string, first long, end long, start long, length long, quota long, slots array<int>",
-    )
-    block = F.col("mix_block")
-    mixed = placed.join(
-        F.broadcast(plan), (placed["_source"] == plan["mix_source"]) & (block >= plan["first"]) & (block < plan["end"])
-    )
-    turn = F.expr("start + (mix_block - first) div quota * length")
-    slot = turn + F.get("slots", ((block - F.col("first")) % F.col("quota")).cast("int"))
+    placed = placed.withColumns({"_block": F.expr(f"(_offset + _before) div {block_chars}"), "mix_place": at % block_chars})
+    mixed = placed.join(plan, (placed["_source"] == plan["mix_source"]) & (placed["_block"] == plan["mix_block"]))
     name = F.when(F.col("mix_source").startswith("="), F.substring("mix_source", 2, 1 << 30))
     return mixed.select(
         *docs.columns,
         F.when(F.col("mix_source") == "rest", "(other sources)").otherwise(name).alias("mix_source"),
-        "mix_block", slot.alias("mix_slot"), "mix_place",
+        "mix_block", "mix_slot", "mix_place",
     )
