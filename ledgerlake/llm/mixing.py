@@ -76,7 +76,6 @@ def mix_sources(
     weights: dict[str, float] | None = None,
     flatten: float = 0.5,
     block_chars: int = 20_000,
-    max_sources: int = 200,
 ) -> DataFrame:
     """Give every document its place in a mix with the target share of each source.
 
@@ -84,9 +83,9 @@ def mix_sources(
     out follow when the others have run out.  Without it a source weighs its
     number of characters to the power ``flatten``.  Documents of a source are
     shuffled by hash and cut into blocks of ``block_chars`` characters; a longer
-    document fills several blocks.  Sources beyond the ``max_sources`` largest
-    are mixed as one.  No document is dropped or repeated: once a source has run
-    out, the others share its slots.
+    document fills several blocks.  Every source has its own share, however many
+    there are.  No document is dropped or repeated: once a source has run out, the
+    others share its slots.
 
     Adds ``mix_source``, ``mix_block``, ``mix_slot`` and ``mix_place`` (the order
     inside a slot), replacing columns so named.  Read in order of slot and place,
@@ -99,10 +98,7 @@ def mix_sources(
     size = F.greatest(F.coalesce(F.length("text"), F.lit(1)), F.lit(1)).cast("long")
     source = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("NULL"))
     sized = docs.withColumns({"_source": source, "_size": size})
-    totals = sized.groupBy("_source").agg(F.sum("_size").alias("chars"))
-    named = [r["_source"] for r in totals.orderBy(F.desc("chars"), "_source").limit(max_sources).collect()]
-    pool = F.when(F.col("_source").isin(named), F.col("_source")).otherwise("rest")
-    totals = totals.groupBy(pool.alias("mix_source")).agg(F.sum("chars").alias("chars"))
+    totals = sized.groupBy(F.col("_source").alias("mix_source")).agg(F.sum("_size").alias("chars"))
     if weights is None:
         weighed = totals.withColumn("weight", F.pow("chars", F.lit(flatten)))
     else:
@@ -116,7 +112,7 @@ def mix_sources(
     plan = stored(spark, plan, "mix-slots")
     groups = docs.count() // 2000 + 1
     order = F.xxhash64("doc_id", F.lit("mix"))
-    sized = sized.withColumns({"_source": pool, "_group": F.pmod(order, F.lit(groups)), "_order": order})
+    sized = sized.withColumns({"_group": F.pmod(order, F.lit(groups)), "_order": order})
     before = Window.partitionBy("_source").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sized.groupBy("_source", "_group").agg(F.sum("_size").alias("_chars"))
     offsets = offsets.select("_source", "_group", F.coalesce(F.sum("_chars").over(before), F.lit(0)).alias("_offset"))
@@ -128,8 +124,4 @@ def mix_sources(
     placed = placed.withColumns({"_block": F.expr(f"(_offset + _before) div {block_chars}"), "mix_place": at % block_chars})
     mixed = placed.join(plan, (placed["_source"] == plan["mix_source"]) & (placed["_block"] == plan["mix_block"]))
     name = F.when(F.col("mix_source").startswith("="), F.substring("mix_source", 2, 1 << 30))
-    return mixed.select(
-        *docs.columns,
-        F.when(F.col("mix_source") == "rest", "(other sources)").otherwise(name).alias("mix_source"),
-        "mix_block", "mix_slot", "mix_place",
-    )
+    return mixed.select(*docs.columns, name.alias("mix_source"), "mix_block", "mix_slot", "mix_place")
