@@ -16,6 +16,8 @@ from ledgerlake.llm.common import stored
 from ledgerlake.llm.queries import TOKENIZER_FILE
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+#: A document's place in the mix; files may be read in any order, so the rows carry it.
+PLACE = ["mix_slot", "mix_place"]
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,14 +40,14 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Put the documents in the order of the source mix; files follow one another in that order."""
-    mixed = mixing.mix_sources(docs).repartitionByRange("mix_slot", "mix_place")
-    return mixed.sortWithinPartitions("mix_slot", "mix_place").select(*COLUMNS)
+    """Give the documents their places in the source mix."""
+    return mixing.mix_sources(docs).select(*COLUMNS, *PLACE)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pieces of training sequences, in the order of the mix."""
-    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    """Pieces of training sequences, numbered in the order of the mix."""
+    ordered = docs.repartitionByRange(*PLACE).sortWithinPartitions(*PLACE)
+    return packing.pack(ordered, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
 STAGES = [

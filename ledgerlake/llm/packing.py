@@ -53,7 +53,10 @@ class OpenWindows:
 
 
 def best_fit(lengths: list[int], window: int) -> list[tuple[int, int]]:
-    """Window number and offset for each piece, longest pieces first, none longer than ``window``."""
+    """Window number and offset for each piece, longest pieces first, none longer than ``window``.
+
+    Windows are numbered by the first piece in them, so they follow the order of the pieces.
+    """
     places: list[tuple[int, int]] = [(0, 0)] * len(lengths)
     free, used = OpenWindows(window), 0
     for i in sorted(range(len(lengths)), key=lambda i: -lengths[i]):
@@ -63,7 +66,8 @@ def best_fit(lengths: list[int], window: int) -> list[tuple[int, int]]:
         number, room = found
         places[i] = number, window - room
         free.put(number, room - lengths[i])
-    return places
+    numbers: dict[int, int] = {}
+    return [(numbers.setdefault(number, len(numbers)), at) for number, at in places]
 
 
 class WordTokens:
@@ -158,6 +162,8 @@ def pack(
     packed with the other pieces, the longest first, each into the fullest
     window that still takes it.  A task packs its rows in pools of about
     ``pool_tokens`` tokens, so its memory has a bound, and no shuffle is needed.
+    Sequence ids follow the order of partitions and pools, and in a pool that of
+    the first document in each sequence.
 
     Returns ``doc_id, start, length, ids, doc_tokens, sequence_id, offset``, with
     ``ids`` as little-endian unsigned 32-bit integers.  Repeated rows are packed
