@@ -21,6 +21,21 @@ from ledgerlake.llm.common import labelled_sample, stored
 Condition = tuple[str, str, float]
 
 
+#: Words over which repetition is measured.
+WINDOW = 200
+
+
+def _distinct_share(words: Column) -> Column:
+    """Mean share of distinct words in windows of the whole text, which does not fall as the text grows."""
+
+    def distinct(w: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(w), F.lit(WINDOW))
+        return F.aggregate(starts, F.lit(0), lambda n, at: n + F.size(F.array_distinct(F.slice(w, at, F.lit(WINDOW)))))
+
+    # As the element of an array the words are split once, not once for each window.
+    return F.get(F.transform(F.array(words), lambda w: distinct(w) / F.size(w)), 0)
+
+
 def text_statistics(text: Column) -> dict[str, Column]:
     """Statistics that hardly depend on language; all are finite, also for NULL or empty text."""
     text = F.coalesce(text, F.lit(""))
@@ -28,7 +43,7 @@ def text_statistics(text: Column) -> dict[str, Column]:
     n_words, chars = F.size(words), F.greatest(F.length(text), F.lit(1))
     return {
         "n_words": n_words.cast("double"),
-        "distinct_words": F.size(F.array_distinct(words)) / n_words,
+        "distinct_words": _distinct_share(words),
         "word_chars": chars / n_words,
         "symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>{}=~^\\]+")) / n_words,
         "capitals": F.regexp_count(text, F.lit("[A-Z]")) / chars,
