@@ -85,12 +85,18 @@ def _check_digit(digits: Column) -> Column:
     return ((10 - total % 10) % 10).cast("string")
 
 
-def _spoken(seed: Column, kind: Column, cyrillic: Column) -> Column:
-    """An invented name of three syllables in the entity's script, with an ending that fits its gender."""
+def _spoken(seed: Column, kind: Column, cyrillic: Column, attempt: int) -> Column:
+    """An invented name in the entity's script, with an ending that fits its gender.
+
+    It has three syllables and one more for each further attempt, so that there are
+    always more names than entities.
+    """
+    letters_used = min(6 + 2 * attempt, 64)
 
     def word(consonants: str, vowels: str, endings: dict[str, str]) -> Column:
         letters = [
-            F.translate(F.substring(seed, i + 1, 1), "0123456789abcdef", vowels if i % 2 else consonants) for i in range(6)
+            F.translate(F.substring(seed, i + 1, 1), "0123456789abcdef", vowels if i % 2 else consonants)
+            for i in range(letters_used)
         ]
         return F.initcap(F.concat(*letters, F.coalesce(*[F.when(kind == k, F.lit(e)) for k, e in endings.items()])))
 
@@ -115,7 +121,7 @@ def _surrogate(key: str, kind: Column, identity: Column, attempt: int) -> Column
         .when(kind == "phone", F.concat(country, _digits(seed, n - F.length(country))))
         .when(kind == "ssn", _digits(seed, n))
         .when(kind == "secret", F.when(identity.rlike("^AKIA[A-Z0-9]{16}$"), access).otherwise(F.rpad(seed, n, seed)))
-        .otherwise(_spoken(seed, kind, identity.rlike(r"\p{IsCyrillic}")))
+        .otherwise(_spoken(seed, kind, identity.rlike(r"\p{IsCyrillic}"), attempt))
     )
 
 
