@@ -20,6 +20,8 @@ TITLES = {
     "neutral": ("Dr", "Prof", "Доктор"),
 }
 _TITLE = "|".join(t for titles in TITLES.values() for t in titles)
+#: A capitalised word, without the ending of its possessive form.
+_NAME = r"\p{Lu}(?:(?!'s?(?!\p{L}))[\p{L}'-])+"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 #: What counts as an entity, with the words before it that give it away; the first match at a place wins.
@@ -31,14 +33,17 @@ PATTERNS = (
     r"(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){3}(?![0-9])",
     r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     r"(?<![0-9+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-][0-9]{4}(?![0-9])",
-    rf"(?<!\p{{L}})(?:{_TITLE})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
+    rf"(?<!\p{{L}})(?:{_TITLE})\.? {_NAME}(?: {_NAME})?",
 )
 ENTITY = "|".join(PATTERNS)
 _NUMBERS = ("card", "ssn", "phone")
 
 
-def _parts(match: Column) -> Column:
-    """A match as ``(before, entity, kind)`` parts: given name and surname apart, anything else in one."""
+def _parts(match: Column, name_kind: Column | None = None) -> Column:
+    """A match as ``(before, entity, kind)`` parts: given name and surname apart, anything else in one.
+
+    ``name_kind`` is the kind of a name that stands without a title, else NULL.
+    """
     title = F.regexp_extract(match, rf"^(?:{_TITLE})\.? ", 0)
     full = F.split(F.substr(match, F.length(title) + 1), " ")
     gender = F.coalesce(*[
@@ -59,10 +64,22 @@ def _parts(match: Column) -> Column:
         "email": "@", "ip": r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+$", "card": "^([0-9]{4}[ -]?){3}[0-9]{4}$",
         "ssn": "^[0-9]{3}-[0-9]{2}-[0-9]{4}$", "phone": "^[+(0-9][0-9 ().-]+$",
     }
-    kind = F.when(before == "", F.coalesce(*[F.when(match.rlike(p), F.lit(k)) for k, p in shapes.items()]))
+    kind = F.when(before == "", F.coalesce(F.lit(None) if name_kind is None else name_kind, *[F.when(match.rlike(p), F.lit(k)) for k, p in shapes.items()]))
     return F.when(title != "", named).otherwise(F.array(part(before, entity, F.coalesce(kind, F.lit("secret")))))
 
 
+def _titled_names(matches: Column) -> Column:
+    """The parts of all names after titles among the matches of a text."""
+    titled = F.filter(matches, lambda m: m.rlike(rf"^(?:{_TITLE})\.? "))
+    return F.flatten(F.transform(titled, lambda m: _parts(m)))
+
+
+def _entity_or(names: Column) -> Column:
+    """The pattern of entities, and of the given names (``a|b``) wherever they stand capitalised."""
+    alone = F.concat(F.lit(ENTITY + r"|(?<!\p{L})(?=\p{Lu})(?iu:"), names, F.lit(r")(?!\p{L})"))
+    return F.when(names == "", F.lit(ENTITY)).otherwise(alone)
+
+
 def _identity(entity: Column, kind: Column) -> Column:
     """One spelling for all ways to write an entity: its digits, or lower case unless it is a secret."""
     digits = F.regexp_replace(entity, "[^0-9]", "")
@@ -169,7 +186,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     Detected are e-mail and IPv4 addresses, card, social security and phone
     numbers, access keys, passwords and tokens after their name, and names after
-    a title.  All columns of ``docs`` stay; ``n_entities`` is added, replacing a
+    a title, with every other capitalised mention of them in the same text.  All columns of ``docs`` stay; ``n_entities`` is added, replacing a
     column so named.  NULL text stays NULL and has none.  Rows equal in
     ``doc_id`` and text are rewritten alike.
     """
@@ -177,20 +194,27 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     docs = docs.drop("n_entities")
     doc = ["doc_id", "text_id"]
     found = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text").where(F.col("text").rlike(ENTITY)).distinct()
-    found = found.select(*doc, F.posexplode(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))).alias("place", "match"))
-    found = found.select(*doc, "place", F.posexplode(_parts(F.col("match"))).alias("part", "p")).select(*doc, "place", "part", "p.*")
+    found = found.withColumn("matches", F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)))
+    found = found.withColumn("titled", _titled_names(F.col("matches")))
+    found = found.withColumn("names", F.array_join(F.array_distinct(F.transform("titled", lambda p: F.lower(p["entity"]))), "|"))
+    everywhere = F.regexp_extract_all("text", _entity_or(F.col("names")), F.lit(0))
+    matches = F.when(F.col("names") == "", F.col("matches")).otherwise(everywhere)
+    found = found.select(*doc, "names", "titled", F.posexplode(matches).alias("place", "match"))
+    same_name = F.filter("titled", lambda p: F.lower(p["entity"]) == F.lower(F.col("match")))
+    parts = _parts(F.col("match"), F.get(same_name, 0)["kind"])
+    found = found.select(*doc, "names", "place", F.posexplode(parts).alias("part", "p")).select(*doc, "names", "place", "part", "p.*")
     found = stored(spark, found.withColumn("identity", _identity(F.col("entity"), F.col("kind"))), "mentions")
     named = found.join(assign_surrogates(found, key), ["kind", "identity"])
     written = F.concat("before", _in_format(F.col("entity"), F.col("kind"), F.col("surrogate"))).alias("new")
-    written = named.select(*doc, "place", "part", written)
-    whole = written.groupBy(*doc, "place").agg(F.array_sort(F.collect_list(F.struct("part", "new"))).alias("parts"))
-    whole = whole.select(*doc, "place", F.array_join("parts.new", "").alias("new"))
+    written = named.select(*doc, "names", "place", "part", written)
+    whole = written.groupBy(*doc, "names", "place").agg(F.array_sort(F.collect_list(F.struct("part", "new"))).alias("parts"))
+    whole = whole.select(*doc, "names", "place", F.array_join("parts.new", "").alias("new"))
     new = whole.groupBy(F.col("doc_id").alias("_id"), F.col("text_id").alias("_text_id")).agg(
-        F.array_sort(F.collect_list(F.struct("place", "new"))).alias("_new")
+        F.array_sort(F.collect_list(F.struct("place", "new"))).alias("_new"), F.max("names").alias("_names")
     )
     same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_text_id"))
     joined = docs.join(new, same, "left")
-    between = F.split("text", ENTITY, -1)
+    between = F.split(docs["text"], _entity_or(F.col("_names")), -1)
     text = F.array_join(F.zip_with(between, "_new.new", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     return joined.select(
         *[F.when(F.col("_new").isNull(), docs["text"]).otherwise(text).alias(c) if c == "text" else docs[c] for c in docs.columns],
