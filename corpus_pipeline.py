@@ -21,8 +21,10 @@ PLACE = ["mix_slot", "mix_place"]
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents that the rule ensemble, fitted on the folder's labels, accepts."""
+    """Keep the documents that the rule ensemble, fitted on the folder's labels, accepts; all, if none is labelled."""
     model = rule_ensemble.train_quality(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    if model == rule_ensemble.UNTAUGHT:
+        return docs.select(*COLUMNS)
     return rule_ensemble.score_quality(docs, model).where("predicted = 1").select(*COLUMNS)
 
 

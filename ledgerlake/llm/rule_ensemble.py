@@ -79,6 +79,10 @@ class RuleEnsemble:
         return 1 / (1 + F.exp(-reduce(Column.__add__, terms, F.lit(self.bias))))
 
 
+#: The model of an empty frame, which says nothing about any text.
+UNTAUGHT = RuleEnsemble((), 0.0)
+
+
 def holds(rule: tuple[Condition, ...]) -> Column:
     """Whether all conditions of a rule are met."""
     return reduce(Column.__and__, [F.col(c) <= v if op == "<=" else F.col(c) > v for c, op, v in rule])
@@ -91,8 +95,10 @@ def fit_rules(known: DataFrame, names: list[str], trees: int = 12, depth: int =
     half for an empty frame.
     """
     n, positive = known.agg(F.count("label"), F.sum("label")).first()
-    if not n or positive in (0, n):
-        return RuleEnsemble((), 0.0 if not n else 3.0 if positive else -3.0)
+    if not n:
+        return UNTAUGHT
+    if positive in (0, n):
+        return RuleEnsemble((), 3.0 if positive else -3.0)
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(known)
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7, labelCol="label", minInstancesPerNode=5)
     found = sorted(tree_rules(forest.fit(vectors).toDebugString, names))
