@@ -40,3 +40,18 @@ def labelled_sample(labels: DataFrame, label: str, size: int) -> DataFrame:
     share = min(1.0, size / max(1, known.count()))
     chosen = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30))
     return known.where(chosen).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
+
+
+class LatestTable:
+    """A table that a loop writes anew in every step; the last step's goes once the new one is complete."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark, self.purpose, self.path = spark, purpose, None
+
+    def write(self, df: DataFrame) -> DataFrame:
+        old, self.path = self.path, scratch_path(self.spark, self.purpose)
+        df.write.parquet(self.path)
+        if old:  # a folder that this loop made itself
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(old)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+        return self.spark.read.schema(df.schema).parquet(self.path)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import (
+    importance,
     jaccard_join,
+    licences,
     line_dedup,
     line_rules,
     mixing,
@@ -16,9 +19,11 @@ from ledgerlake.llm import (
     rule_ensemble,
     surrogates,
     toxicity,
+    vector_codes,
     vector_search,
     warc,
 )
+from ledgerlake.llm.common import stored
 
 #: Session setting with the secret key of the surrogates; set it to keep them stable and unguessable.
 SURROGATE_KEY_CONF = "spark.ledgerlake.surrogateKey"
@@ -34,6 +39,14 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
+def _whole_numbers(embeddings: DataFrame, scale: int) -> DataFrame:
+    """Vectors without missing or infinite components, scaled and rounded down."""
+    rows = embeddings.withColumn("v", F.col("embedding").cast("array<double>"))
+    bad = F.exists("v", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    rows = rows.where(F.col("v").isNotNull() & ~bad)
+    return rows.select("vec_id", "label", F.transform("v", lambda x: F.floor(scale * x)).alias("vector"))
+
+
 def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with personal data replaced by surrogates, and how many entities each had."""
     key = spark.conf.get(SURROGATE_KEY_CONF, "change-me")
@@ -66,10 +79,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches by inner product for every 50th vector, among all vectors."""
-    rows = _table(spark, data_dir, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("v"))
-    bad = F.exists("v", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    rows = rows.where(F.col("v").isNotNull() & ~bad)
-    rows = rows.select("vec_id", F.transform("v", lambda x: F.floor(256 * x)).alias("vector"))
+    rows = _whole_numbers(_table(spark, data_dir, "embeddings"), 256).select("vec_id", "vector")
     return vector_search.top_k(rows, rows.where("vec_id % 50 = 0"), k=5)
 
 
@@ -109,3 +119,37 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     pieces = packing.pack(_table(spark, data_dir, "documents"), path, end_id=1, window=2048)
     crc = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", crc, "doc_tokens", "sequence_id", "offset")
+
+
+def target_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the longer documents, drawn for their likeness to the benchmark texts, and all weights."""
+    ranked = importance.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), percent=25)
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that every document names or whose notice it holds, and where it names them."""
+    found = licences.scan_licences(_table(spark, data_dir, "documents"))
+    both = F.concat("phrases", "notices")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.word").alias("first_word"),
+        F.array_max("phrases.word").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct("phrases.label")), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_distinct(both["label"])), ",").alias("labels"),
+        F.coalesce(F.array_max(both["share"]), F.lit(0.0)).alias("score"),
+    )
+
+
+def vector_code_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An eight-byte code for every vector, its error, and the error of all vectors with its label."""
+    codes = vector_codes.compress(_whole_numbers(_table(spark, data_dir, "embeddings"), 4096))
+    digest = hashlib.sha256(",".join(map(str, codes.codebooks.ravel().tolist())).encode()).hexdigest()
+    rows = codes.rows.select("row.vec_id", "row.label", F.lower(F.hex("code")).alias("code"), "error")
+    rows = stored(spark, rows, "vector-codes")
+    totals = rows.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    totals = stored(spark, totals, "label-errors")
+    joined = rows.join(totals, F.col("label").eqNullSafe(F.col("of_label")))
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
