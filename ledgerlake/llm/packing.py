@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 import string
@@ -70,6 +71,12 @@ def best_fit(lengths: list[int], window: int) -> list[tuple[int, int]]:
     return [(numbers.setdefault(number, len(numbers)), at) for number, at in places]
 
 
+@functools.lru_cache(maxsize=1)
+def word_tokens(spec: str, end_id: int) -> WordTokens:
+    """The tokenizer of this worker process, which keeps its words from task to task."""
+    return WordTokens(spec, end_id)
+
+
 class WordTokens:
     """Token ids of texts, remembering those of words already seen.
 
@@ -79,7 +86,7 @@ class WordTokens:
     holds ``limit`` words; frequent ones come early, so later ones are looked up anew.
     """
 
-    def __init__(self, spec: str, end_id: int, limit: int = 200_000):
+    def __init__(self, spec: str, end_id: int, limit: int = 100_000):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(spec)
@@ -152,8 +159,8 @@ def pack(
     tokenizer_path: str,
     end_id: int = 1,
     window: int = 2048,
-    pool_tokens: int = 4 << 20,
-    group_bytes: int = 8 << 20,
+    pool_tokens: int = 2 << 20,
+    group_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Cut documents into pieces and give each a place in a sequence of at most ``window`` tokens.
 
@@ -176,7 +183,7 @@ def pack(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
-        tokens = WordTokens(spec.value, end_id)
+        tokens = word_tokens(spec.value, end_id)
         sequence = TaskContext.get().partitionId() << 40
         pieces: list[tuple] = []
         held = 0
@@ -191,6 +198,7 @@ def pack(
                 arrays = [ids, *[pa.array(c, pa.int64()) for c in columns], pa.array([p[2] for p in part], pa.binary())]
                 yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
             sequence += 1 + max(n for n, _ in places)
+            pa.default_memory_pool().release_unused()
 
         def encoded(batch: pa.RecordBatch) -> Iterator[tuple[object, bytes]]:
             """Document ids and token ids, taking texts of about ``group_bytes`` at a time."""
