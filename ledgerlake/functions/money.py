@@ -5,7 +5,7 @@ result in the last bits, which can flip a value that rounds on a half cent,
 so totals are summed as decimals (a double converts to the decimal of its
 shortest text form, exactly for cent amounts) and rounded half up.  Means are
 rounded half up with SQL's integral ``div``, which has no intermediate
-rounding.  Amounts that the decimal cannot hold (huge, infinite, or with more
+rounding; means beyond its 64 bits have no cents as doubles and are divided so.  Amounts that the decimal cannot hold (huge, infinite, or with more
 than six decimals) are summed apart as doubles and join the total at the end.
 A NaN amount makes its total and mean NaN, as a double sum would; a NULL amount
 is skipped.
@@ -76,7 +76,9 @@ def rounded_mean(name: str, places: int = 2) -> Column:
     scale = 10**places
     s, n = f"{name}__sum", f"{name}__n"
     halved = F.expr(f"sign({s}) * ((abs({s}) * {2 * scale} + {n}) div (2 * {n}))")
-    mean = F.when(F.col(n) > 0, halved.cast("double") / F.lit(float(scale)))
+    plain = F.col(s).cast("double") / F.col(n)
+    fits = F.abs(plain) * scale < float(1 << 62)
+    mean = F.when(F.col(n) > 0, F.when(fits, halved.cast("double") / F.lit(float(scale))).otherwise(plain))
     return _nan_guard(name, _with_beyond(name, mean, F.round(_double_sum(name) / F.col(n), places)))
 
 

@@ -25,6 +25,7 @@ MEDIUM_VALUE_AMOUNT = 250.0
 OUTLIER_AMOUNT = 5000.0
 
 KNOWN_FLAG = "known_customer"
+UNKNOWN_CUSTOMER = "unknown_customer"
 
 
 def _c(name: str) -> Column:
@@ -40,7 +41,7 @@ def reject_rules(known_flag: str = KNOWN_FLAG, currencies: list[str] = VALID_CUR
         ("negative_amount", _c("amount") < 0),
         ("invalid_currency", ~_c("currency").isin(currencies)),
         ("invalid_timestamp", _c("transaction_ts").isNull()),
-        ("unknown_customer", _c(known_flag).isNull()),
+        (UNKNOWN_CUSTOMER, _c(known_flag).isNull()),
     ]
 
 
@@ -54,7 +55,7 @@ def strict_reject_rules(known_flag: str = KNOWN_FLAG, currencies: list[str] = VA
         ("negative_amount", amount < 0),
         ("invalid_currency", _c("currency").isNull() | ~_c("currency").isin(currencies)),
         ("invalid_timestamp", _c("transaction_ts").isNull()),
-        ("unknown_customer", _c(known_flag).isNull()),
+        (UNKNOWN_CUSTOMER, _c(known_flag).isNull()),
     ]
 
 
@@ -67,18 +68,9 @@ def first_failing_reason(rules: list[tuple[str, Column]]) -> Column:
     return expr
 
 
-def silver_condition(known_flag: str = KNOWN_FLAG, currencies: list[str] = VALID_CURRENCIES) -> Column:
-    """True for rows that belong in silver: every field present and valid, customer known."""
-    checks = [
-        _c("transaction_id").isNotNull(),
-        _c("customer_id").isNotNull(),
-        _c("amount").isNotNull(),
-        _c("amount") >= 0,
-        _c("currency").isin(currencies),
-        _c("transaction_ts").isNotNull(),
-        _c(known_flag).isNotNull(),
-    ]
-    return F.coalesce(reduce(lambda a, b: a & b, checks), F.lit(False))
+def silver_condition(rules: list[tuple[str, Column]] | None = None) -> Column:
+    """True for rows that every reject rule clears; false or NULL where a rule fails or cannot tell."""
+    return reduce(lambda a, b: a & b, [~predicate for _, predicate in rules or reject_rules()])
 
 
 def amount_band(amount: str | Column = "amount") -> Column:

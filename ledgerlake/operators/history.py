@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import parsing
+from ledgerlake.operators.joins import join_lookup
 from ledgerlake.sources import schemas
 
 
@@ -88,7 +89,7 @@ def current_profiles(history: DataFrame) -> DataFrame:
 def attach_current_profile(facts: DataFrame, history: DataFrame) -> DataFrame:
     """Add the current risk_segment and city to each fact row (left join, no fan-out)."""
     current = history.where(F.col("is_current")).select("customer_id", "risk_segment", "city")
-    return facts.join(current, "customer_id", "left")
+    return join_lookup(facts, current, "customer_id")
 
 
 def attach_profile_as_of(facts: DataFrame, history_with_times: DataFrame, ts_col: str = "transaction_ts") -> DataFrame:
@@ -103,6 +104,7 @@ def attach_profile_as_of(facts: DataFrame, history_with_times: DataFrame, ts_col
     """
     versions = history_with_times.where(F.col("profile_updated_at").isNotNull()).select(
         F.col("customer_id").alias("_v_customer_id"),
+        F.xxhash64("customer_id").alias("_v_hash"),  # so that a hot customer can be split, see join_lookup
         F.col("profile_updated_at").alias("_v_from"),
         F.col("next_updated_at").alias("_v_to"),
         F.col("risk_segment").alias("_v_segment"),
@@ -110,13 +112,12 @@ def attach_profile_as_of(facts: DataFrame, history_with_times: DataFrame, ts_col
     )
     cond = (
         (F.col("customer_id") == F.col("_v_customer_id"))
+        & (F.xxhash64("customer_id") == F.col("_v_hash"))
         & (F.col("_v_from") <= F.col(ts_col))
         & (F.col("_v_to").isNull() | (F.col(ts_col) < F.col("_v_to")))
     )
-    joined = facts.join(versions, cond, "left")
-    return joined.drop("_v_customer_id", "_v_from", "_v_to").withColumnRenamed(
-        "_v_segment", "risk_segment"
-    ).withColumnRenamed("_v_city", "city")
+    joined = facts.join(versions, cond, "left").drop("_v_customer_id", "_v_hash", "_v_from", "_v_to")
+    return joined.withColumnsRenamed({"_v_segment": "risk_segment", "_v_city": "city"})
 
 
 HISTORY_COLUMNS = schemas.column_names(schemas.PROFILE_HISTORY)

@@ -12,7 +12,8 @@ from ledgerlake import settings
 from ledgerlake.operators import history as hist
 from ledgerlake.operators import layers, marts, quality, reconcile, upsert
 from ledgerlake.plans import payments
-from ledgerlake.sources import readers, schemas, sinks
+from ledgerlake.sources import schemas, sinks
+from ledgerlake.sources.scratch import stored
 
 # Layer schemas created in the catalog.
 LAYER_SCHEMAS = ("bronze", "silver", "gold")
@@ -37,7 +38,7 @@ def lakehouse_refresh(
         return payments.write_layer(spark, df, table, lake_dir)
 
     bronze = write(layers.bronze_transactions(raw, stamp), "bronze.transactions")
-    classified = layers.classify_transactions(bronze, customers)
+    classified = stored(spark, layers.classify_transactions(bronze, customers), "payment-verdicts")
     rejected = write(layers.rejected_from_classified(classified), "bronze.rejected_transactions")
     silver = write(layers.silver_from_classified(classified), "silver.clean_transactions")
     history = write(hist.profile_history(customers), "silver.customer_profile_history")

@@ -19,6 +19,7 @@ from ledgerlake import settings
 from ledgerlake.operators import history as hist
 from ledgerlake.operators import layers, marts, quality, reconcile
 from ledgerlake.sources import readers, schemas, sinks
+from ledgerlake.sources.scratch import stored
 
 # Layer tables, their locations under the lake folder and partition columns.
 LAYER_TABLES = {
@@ -218,7 +219,7 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The nine quality checks; the report is also saved as one JSON document."""
-    report = quality.quality_report(classified_frame(spark, data_dir))
+    report = stored(spark, quality.quality_report(classified_frame(spark, data_dir)), "quality-report")
     path = settings.output_path(spark, "reports", "data_quality", root=lake_dir)
     sinks.write_quality_report_json(report, path)
     return report
@@ -249,6 +250,7 @@ def reconciliation_report(spark: SparkSession, data_dir: str, lake_dir: str | No
         silver,
         marts.monthly_revenue_summary(silver),
     )
+    report = stored(spark, report, "reconciliation-report")
     path = settings.output_path(spark, "reports", "reconciliation", root=lake_dir)
     sinks.write_reconciliation_csv(report, path)
     return report

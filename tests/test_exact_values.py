@@ -20,6 +20,10 @@ from ledgerlake.streaming.payments import late_flags
     [
         ([0.1, 0.2, 0.005], 0.31, 0.10),
         ([1e19, 5.0], 1e19, 5e18),
+        ([1e17], 1e17, 1e17),
+        ([5e17, 5e17], 1e18, 5e17),
+        ([1e17, 1e17, 1e17, 5e17], 8e17, 2e17),
+        ([4e15, 4e15 + 1], 8e15 + 1, 4e15 + 0.5),
         ([math.inf, 5.0], math.inf, math.inf),
         ([-math.inf, 5.0, None], -math.inf, -math.inf),
         ([None, None], None, None),
