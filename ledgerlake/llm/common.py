@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.settings import scratch_path
+from ledgerlake.sources.scratch import LatestTable, stored
+
+__all__ = ["SPACES", "LatestTable", "ascii_lower", "labelled_sample", "stored"]
 
 #: White space of the text operators: space and the characters from tab to carriage return.
 SPACES = " \t\n\x0b\x0c\r"
@@ -19,17 +21,6 @@ def ascii_lower(text: Column) -> Column:
     )
 
 
-def stored(spark: SparkSession, df: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
-    """Write ``df`` to a new folder of the shared scratch space and read it back.
-
-    Later steps then start from files that every executor can read, so a lost
-    executor never costs more than the step at hand.
-    """
-    path = scratch_path(spark, purpose)
-    df.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def labelled_sample(labels: DataFrame, label: str, size: int) -> DataFrame:
     """About ``size`` labelled ids (all, if fewer), chosen by a hash of the id.
 
@@ -40,18 +31,3 @@ def labelled_sample(labels: DataFrame, label: str, size: int) -> DataFrame:
     share = min(1.0, size / max(1, known.count()))
     chosen = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30))
     return known.where(chosen).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
-
-
-class LatestTable:
-    """A table that a loop writes anew in every step; the last step's goes once the new one is complete."""
-
-    def __init__(self, spark: SparkSession, purpose: str):
-        self.spark, self.purpose, self.path = spark, purpose, None
-
-    def write(self, df: DataFrame) -> DataFrame:
-        old, self.path = self.path, scratch_path(self.spark, self.purpose)
-        df.write.parquet(self.path)
-        if old:  # a folder that this loop made itself
-            folder = self.spark._jvm.org.apache.hadoop.fs.Path(old)
-            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
-        return self.spark.read.schema(df.schema).parquet(self.path)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.llm.common import stored
-from ledgerlake.llm.components import components
+from ledgerlake.operators.components import components
 from ledgerlake.llm.hashing import mix, shingle_sets, text_slices
 
 #: Shingle counts are kept in 2**CELL_BITS cells; they only order shingles, so clashes cost speed, not links.
@@ -58,9 +58,9 @@ def shingle_levels(docs: DataFrame, words: int) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells], pa.int64())], names=["cell", "n"])
 
     counted = docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-    table = counted.toArrow()
+    table = counted.select(F.col("cell").cast("int"), F.floor(4 * F.log2("n")).cast("byte").alias("level")).toArrow()
     levels = np.zeros(1 << CELL_BITS, np.uint8)
-    levels[table["cell"].to_numpy()] = 4 * np.log2(table["n"].to_numpy())
+    levels[table["cell"].to_numpy()] = table["level"].to_numpy()
     return levels
 
 

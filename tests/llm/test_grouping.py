@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from ledgerlake.llm.components import components
+from ledgerlake.operators.components import components
 from ledgerlake.llm.jaccard_join import similar_documents
 from ledgerlake.llm.line_dedup import drop_shared_lines
 from tests.llm.rows import documents, prose
