@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import parsing
-from ledgerlake.operators.joins import join_lookup
+from ledgerlake.operators.joins import join_as_of, join_lookup
 from ledgerlake.sources import schemas
 
 
@@ -102,22 +102,9 @@ def attach_profile_as_of(facts: DataFrame, history_with_times: DataFrame, ts_col
     The join is an equi-join on customer id with a range filter, so a fact is
     compared only with its own customer's versions.
     """
-    versions = history_with_times.where(F.col("profile_updated_at").isNotNull()).select(
-        F.col("customer_id").alias("_v_customer_id"),
-        F.xxhash64("customer_id").alias("_v_hash"),  # so that a hot customer can be split, see join_lookup
-        F.col("profile_updated_at").alias("_v_from"),
-        F.col("next_updated_at").alias("_v_to"),
-        F.col("risk_segment").alias("_v_segment"),
-        F.col("city").alias("_v_city"),
-    )
-    cond = (
-        (F.col("customer_id") == F.col("_v_customer_id"))
-        & (F.xxhash64("customer_id") == F.col("_v_hash"))
-        & (F.col("_v_from") <= F.col(ts_col))
-        & (F.col("_v_to").isNull() | (F.col(ts_col) < F.col("_v_to")))
-    )
-    joined = facts.join(versions, cond, "left").drop("_v_customer_id", "_v_hash", "_v_from", "_v_to")
-    return joined.withColumnsRenamed({"_v_segment": "risk_segment", "_v_city": "city"})
+    dated = history_with_times.where(F.col("profile_updated_at").isNotNull())
+    versions = dated.select("customer_id", "profile_updated_at", "next_updated_at", "risk_segment", "city")
+    return join_as_of(facts, versions, "customer_id", ts_col, "profile_updated_at", "next_updated_at")
 
 
 HISTORY_COLUMNS = schemas.column_names(schemas.PROFILE_HISTORY)

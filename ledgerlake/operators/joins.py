@@ -20,3 +20,22 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left"
     """
     sides = [t.withColumn(_KEY_HASH, F.xxhash64(key)) for t in (facts, lookup)]
     return sides[0].join(sides[1], [key, _KEY_HASH], how).drop(_KEY_HASH)
+
+
+def join_as_of(facts: DataFrame, versions: DataFrame, key: str, at: str, since: str, until: str) -> DataFrame:
+    """Facts with the other columns of the version of ``key`` that was in force at ``at``; NULL where none was.
+
+    A version covers ``since`` up to, not including, ``until``; NULL there means
+    for good.  The ranges of a key must not overlap, so no fact is doubled.
+    Facts meet the versions of their own key only, and a very frequent key can
+    be split over many tasks, as in :func:`join_lookup`.
+    """
+    helpers = {key: "_v_key", since: "_v_since", until: "_v_until"}
+    renamed = versions.withColumnsRenamed(helpers).withColumn(_KEY_HASH, F.xxhash64("_v_key"))
+    in_force = (
+        (F.col(key) == F.col("_v_key"))
+        & (F.xxhash64(key) == F.col(_KEY_HASH))
+        & (F.col("_v_since") <= F.col(at))
+        & (F.col("_v_until").isNull() | (F.col(at) < F.col("_v_until")))
+    )
+    return facts.join(renamed, in_force, "left").drop(*helpers.values(), _KEY_HASH)
