@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions import money
+from ledgerlake.functions import money, parsing
 
 
 def _fold(parts: list[DataFrame]) -> DataFrame:
@@ -126,6 +126,50 @@ def strict_reconciliation_report(
     return folded.select(F.inline(F.array(*_checks(rows, with_details=False))))
 
 
+def monthly_reconciliation(
+    raw: DataFrame, classified: DataFrame, rejected: DataFrame, silver: DataFrame, monthly_revenue: DataFrame
+) -> DataFrame:
+    """The four strict checks for every UTC month of event time in the raw feed; NULL is a month of its own.
+
+    Each layer is summed up by month on its own and the sums are stacked, so a
+    layer is read once and none is joined with another.  NaN amounts are left
+    out; gold is compared with silver without the revenue groups that hold one.
+    """
+    month = F.trunc("event_date", "month").alias("month")
+    one = F.count(F.lit(1))
+
+    def sums(source: str, target: str, when: Column | None = None) -> list[Column]:
+        value = (lambda c: F.col(c)) if when is None else (lambda c: F.when(when, F.col(c)))
+        return [F.sum(value(f"{source}__{part}")).alias(f"{target}__{part}") for part in ("sum", "beyond")]
+
+    groups = silver.groupBy(month, "currency", "merchant_category").agg(one.alias("n"), *money.amount_stats("amount", "a"))
+    whole = ~F.coalesce(F.col("a__nan"), F.lit(False))
+    gold = monthly_revenue.where(~F.isnan("total_amount"))
+    parts = [
+        raw.groupBy(parsing.utc_month_start(parsing.parse_event_time("transaction_ts")).alias("month")).agg(one.alias("raw_rows")),
+        classified.groupBy(month).agg(
+            one.alias("bronze_rows"), *money.amount_stats(F.when(F.col("is_silver"), F.col("amount")), "valid")[:2]
+        ),
+        rejected.groupBy(month).agg(one.alias("rejected_rows")),
+        groups.groupBy("month").agg(F.sum("n").alias("silver_rows"), *sums("a", "silver"), *sums("a", "whole", whole)),
+        gold.groupBy("month").agg(*money.amount_stats("total_amount", "gold")[:2]),
+    ]
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
+    by_month = stacked.groupBy("month").agg(*[F.sum(c).alias(c) for c in stacked.columns if c != "month"])
+    rows = {c: F.coalesce(c, F.lit(0)) for c in ("raw_rows", "bronze_rows", "rejected_rows", "silver_rows")}
+    amount = {c: money.rounded_total(c, empty_as_zero=True, keep_nan=False) for c in ("valid", "silver", "whole", "gold")}
+    checks = [
+        (1, "raw_to_bronze_transaction_count", rows["raw_rows"], rows["bronze_rows"], None),
+        (2, "bronze_valid_plus_rejected_records", rows["bronze_rows"], rows["silver_rows"] + rows["rejected_rows"], None),
+        (3, "silver_amount_matches_bronze_valid_amount", amount["valid"], amount["silver"], None),
+        (4, "gold_monthly_amount_matches_silver_amount", amount["whole"], amount["gold"], None),
+    ]
+    report = by_month.where("raw_rows > 0").select("month", F.inline(F.array(*_checks(checks, with_details=False))))
+    return report.select("check_name", "month", "left_value", "right_value", "status")
+
+
 def row_conservation(bronze: DataFrame, silver: DataFrame, rejected: DataFrame) -> DataFrame:
     """Measured counts and the rows lost between bronze and silver plus rejected."""
     folded = _fold([_count(bronze, "bronze_count"), _count(silver, "silver_count"), _count(rejected, "rejected_count")])

@@ -13,11 +13,15 @@ metric reads that table, so no model is scored twice.
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake import settings
 from ledgerlake.operators import labels, models, ranking
+from ledgerlake.sources.scratch import stored
 
 REPORT_DECIMALS = 4
 
@@ -39,6 +43,41 @@ def curve_summary(scores: DataFrame) -> dict[str, float | None]:
     }
 
 
+def cross_validate(
+    frame: DataFrame,
+    label: str,
+    features: list[str],
+    folds: int = 5,
+    model_names: tuple[str, ...] = models.MODEL_NAMES,
+    side_by_side: int = 4,
+) -> DataFrame:
+    """Train each model once per fold on the other folds, and measure it on the fold.
+
+    A row's fold follows from its features, so exact copies share one and no model
+    is measured on rows that it has seen.  Rows that lack the label or a feature
+    take no part.  Several models are trained at a time, as one alone leaves
+    executors idle between its passes.  Returns ``model, fold, held_out_rows,
+    roc_auc, pr_auc, ks``; a metric is NULL where a fold holds one class only.
+    """
+    spark = frame.sparkSession
+    values = F.xxhash64(*features, F.lit("fold"))
+    dealt = models.training_rows(frame, label, features).withColumn("_fold", (F.pmod(values, F.lit(folds)) + 1).cast("int"))
+    dealt = stored(spark, dealt, "folds", "_fold")
+
+    def measure(task: tuple[str, int]) -> tuple:
+        name, fold = task
+        model = models.fit_risk_model(dealt.where(F.col("_fold") != fold).drop("_fold"), name, label, features)
+        held_out = dealt.where(F.col("_fold") == fold).drop("_fold")
+        scores = models.risk_scores(model, name, held_out, features).select(F.col(label).cast("int").alias("label"), "score")
+        scores = stored(spark, scores, "fold-scores")
+        return name, fold, scores.count(), *curve_summary(scores).values()
+
+    tasks = [(name, fold) for name in model_names for fold in range(1, folds + 1)]
+    with ThreadPool(side_by_side) as pool:
+        rows = pool.map(inheritable_thread_target(spark)(measure), tasks, chunksize=1)
+    return spark.createDataFrame(rows, "model string, fold int, held_out_rows long, roc_auc double, pr_auc double, ks double")
+
+
 def validate_models(
     frame: DataFrame,
     label: str = "fraud_flag",

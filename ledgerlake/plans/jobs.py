@@ -12,6 +12,7 @@ from ledgerlake import settings
 from ledgerlake.operators import history as hist
 from ledgerlake.operators import layers, marts, quality, reconcile, upsert
 from ledgerlake.plans import payments
+from ledgerlake.plans.maintenance import forget_loads
 from ledgerlake.sources import schemas, sinks
 from ledgerlake.sources.scratch import stored
 
@@ -31,8 +32,16 @@ def lakehouse_refresh(
     table with the rows read back from it.
     """
     stamp = load_time or settings.load_time()
-    raw = payments.raw_transactions(spark, data_dir)
-    customers = payments.raw_customers(spark, data_dir)
+    raw, customers = payments.raw_transactions(spark, data_dir), payments.raw_customers(spark, data_dir)
+    return refresh_layers(spark, raw, customers, lake_dir, stamp)
+
+
+def refresh_layers(
+    spark: SparkSession, raw: DataFrame, customers: DataFrame, lake_dir: str | None = None, stamp: _dt.datetime | None = None
+) -> DataFrame:
+    """:func:`lakehouse_refresh` of the given feeds."""
+    stamp = stamp or settings.load_time()
+    forget_loads(spark, lake_dir)
 
     def write(df: DataFrame, table: str) -> DataFrame:
         return payments.write_layer(spark, df, table, lake_dir)

@@ -160,6 +160,13 @@ def _scores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return scored.select(F.lit(name).alias("model"), TARGET, *FEATURES, LABEL, "score")
 
 
+def model_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC-AUC, PR-AUC and KS of the logistic baseline and its challengers on rows they were not trained on."""
+    found = validation.cross_validate(labelled_frame(spark, data_dir).select(TARGET, *FEATURES, LABEL), LABEL, FEATURES)
+    name = F.when(F.col("model") == models.GRADIENT_BOOSTING, "boosted_trees").otherwise(F.col("model"))
+    return found.withColumn("model", name)
+
+
 def risk_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete modelling row with the logistic model's probability of the risk label."""
     return _scores(spark, data_dir, models.LOGISTIC)

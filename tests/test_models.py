@@ -96,3 +96,14 @@ def test_curve_summary_matches_single_metrics(spark):
     assert s["roc_auc"] == pytest.approx(ranking.roc_auc(df).first()[0])
     assert s["pr_auc"] == pytest.approx(ranking.pr_auc(df).first()[0])
     assert s["ks"] == pytest.approx(ranking.ks_statistic(df).first()[0])
+
+
+def test_cross_validation_measures_rows_the_models_have_not_seen(spark):
+    rows = [(float(i), i / 50 + (i * 7 % 11) / 9, float(i * 3 % 5), int(i > 60)) for i in range(120)]
+    copies = [rows[100]] * 40
+    frame = spark.createDataFrame([*rows, *copies, (1.0, None, 2.0, 1)], "y double, x1 double, x2 double, flag int")
+    found = validation.cross_validate(frame, "flag", ["x1", "x2"], folds=3, model_names=(models.LOGISTIC,)).collect()
+    assert [(r.model, r.fold) for r in found] == [(models.LOGISTIC, f) for f in (1, 2, 3)]
+    held = [r.held_out_rows for r in found]
+    assert sum(held) == 160 and sum(n > 80 for n in held) <= 1 and max(held) >= 41  # all copies in one fold
+    assert all(0.8 < r.roc_auc <= 1 and 0 < r.ks <= 1 for r in found)
