@@ -37,6 +37,8 @@ _PEERS = {term: line for line in IDENTITY_TERMS for term in line}
 _TERM = re.compile(r"\b(" + "|".join(sorted(_PEERS, key=len, reverse=True)) + r")\b", re.I)
 
 FEATURE_BITS = 22
+#: Words that are judged together.
+WINDOW = 200
 #: Word beginnings, in bytes, that count as features besides whole words.
 STEMS = (4, 5, 6)
 
@@ -51,13 +53,18 @@ def swap_identities(text: str, step: int = 1) -> str:
     return _TERM.sub(other, text)
 
 
-def text_features(column: pa.Array) -> Iterator[np.ndarray]:
-    """Each text's distinct word and stem features, as numbers below 2**FEATURE_BITS."""
+def word_features(column: pa.Array) -> Iterator[np.ndarray]:
+    """Word and stem features of each text, as numbers below 2**FEATURE_BITS; one column per word."""
     for _, data, offsets in text_slices(column):
         hashes, first = prefix_hashes(data, offsets, STEMS)
         cells = (hashes >> np.uint64(64 - FEATURE_BITS)).astype(np.int32)
         for a, b in zip(first[:-1], first[1:]):
-            yield np.unique(cells[:, a:b])
+            yield cells[:, a:b]
+
+
+def text_features(column: pa.Array) -> Iterator[np.ndarray]:
+    """Each text's distinct word and stem features."""
+    return map(np.unique, word_features(column))
 
 
 @dataclass(frozen=True)
@@ -69,9 +76,18 @@ class ToxicityModel:
     bias: float
 
     def score(self, column: pa.Array) -> np.ndarray:
+        """The score of each text's most toxic window of ``WINDOW`` words.
+
+        Windows overlap by half and cover the whole text.  Without them, a long
+        text would gather evidence by its length alone.
+        """
         table = np.zeros(1 << FEATURE_BITS, np.float32)
         table[self.features] = self.weights
-        return np.array([1 / (1 + np.exp(-(self.bias + float(table[f].sum())))) for f in text_features(column)])
+        evidence = []
+        for words in word_features(column):
+            starts = range(0, max(1, words.shape[1] - WINDOW // 2), WINDOW // 2)
+            evidence.append(max(float(table[np.unique(words[:, s : s + WINDOW])].sum()) for s in starts))
+        return 1 / (1 + np.exp(-(self.bias + np.array(evidence))))
 
 
 def _incidence(rows: list[np.ndarray], chosen: np.ndarray) -> np.ndarray:
@@ -146,7 +162,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 12_000, **s
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
-    """``doc_id, score, predicted`` for every document; NULL text scores like empty text."""
+    """``doc_id, score, predicted`` for every document; NULL text scores like empty text.
+
+    Long texts are judged window by window, so their length does not count against them.
+    """
     schema = T.StructType([docs.schema["doc_id"], T.StructField("score", T.DoubleType())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
