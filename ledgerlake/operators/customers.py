@@ -144,3 +144,33 @@ def with_reused_ids(payments: DataFrame) -> DataFrame:
     """Payments with ``id_reused``, true where another payment has the same transaction id."""
     ids = payments.groupBy("transaction_id").agg((F.count(F.lit(1)) > 1).alias("id_reused"))
     return join_lookup(payments, ids, "transaction_id")
+
+
+SEGMENTS = ["low", "medium", "high"]
+
+
+def risk_migration(scores: DataFrame) -> DataFrame:
+    """How many customers moved from one risk segment to another between consecutive scoring dates.
+
+    Texts other than the three segments, and NULL, count as ``unknown``; a customer
+    who was scored on only one of the two dates is ``unscored`` on the other.
+    ``share`` is the part of all customers with the same date and first segment.
+    Every scoring takes part in two moves at most, so one aggregation per
+    customer and pair of dates replaces a join of the feed with itself.
+    """
+    order = Window.orderBy("score_date")
+    dates = scores.select("score_date").distinct().select(  # one row per calendar day at most
+        "score_date", F.lag("score_date").over(order).alias("earlier"), F.lead("score_date").over(order).alias("later")
+    )
+    segment = F.lower(parsing.strip_spaces("risk_segment"))
+    segment = F.when(segment.isin(SEGMENTS), segment).otherwise("unknown")
+    leaves = F.struct(F.col("score_date").alias("from_date"), F.col("later").alias("to_date"), segment.alias("left"), F.lit(None).cast("string").alias("reached"))
+    arrives = F.struct(F.col("earlier").alias("from_date"), F.col("score_date").alias("to_date"), F.lit(None).cast("string").alias("left"), segment.alias("reached"))
+    moves = scores.join(F.broadcast(dates), "score_date").select("customer_id", F.inline(F.array(leaves, arrives)))
+    unscored = F.lit("unscored")
+    moves = moves.where("from_date IS NOT NULL AND to_date IS NOT NULL").groupBy("from_date", "to_date", "customer_id").agg(
+        F.coalesce(F.max("left"), unscored).alias("from_segment"), F.coalesce(F.max("reached"), unscored).alias("to_segment")
+    )
+    counts = moves.groupBy("from_date", "to_date", "from_segment", "to_segment").agg(F.count(F.lit(1)).alias("customers"))
+    all_leaving = F.sum("customers").over(Window.partitionBy("from_date", "from_segment"))
+    return counts.withColumn("share", F.col("customers") / all_leaving)

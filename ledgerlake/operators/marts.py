@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import money, parsing, rules
 from ledgerlake.operators import history as hist
+from ledgerlake.operators.joins import join_lookup
 
 
 def _risk_summary(joined: DataFrame, approximate: bool = False, rsd: float = 0.02) -> DataFrame:
@@ -185,3 +186,40 @@ def approx_amount_quantiles(silver: DataFrame, probabilities: list[float] | None
     return values.select(
         F.posexplode(F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("p"), F.col("q").alias("amount")))
     ).select(F.col("col.p").alias("p"), F.col("col.amount").alias("amount"))
+
+
+def account_spend_by_type(silver: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Monthly spend per account type and region, whoever owns the account.
+
+    Case and spaces at the ends of type and region do not matter.  Payments
+    without a known account are kept under NULL.
+    """
+    kinds = accounts.select(
+        "account_id", *[F.lower(parsing.strip_spaces(c)).alias(c) for c in ("account_type", "region")]
+    ).dropDuplicates(["account_id"])
+    month = parsing.utc_month_start("transaction_ts").alias("month")
+    paid = join_lookup(silver.select("account_id", "amount", month), kinds, "account_id")
+    return paid.groupBy("month", "account_type", "region").agg(
+        F.count(F.lit(1)).alias("transaction_count"), *money.amount_stats("amount", "amt")
+    ).select(
+        "month", "account_type", "region", "transaction_count",
+        money.plain_sum("amt").alias("monthly_spend"), money.plain_mean("amt").alias("avg_transaction_amount"),
+    )
+
+
+def month_close_restatement(silver: DataFrame) -> DataFrame:
+    """Per month and currency: payments received before the month had closed, and those that came later.
+
+    A month closes when the next UTC month starts.  NaN amounts count as payments
+    but not in the sums.
+    """
+    month = parsing.utc_month_start("transaction_ts")
+    is_late = parsing.utc_month_start("received_at") > month
+    number = F.when(~F.isnan("amount"), F.col("amount"))
+    parts = {"closed": ~is_late, "late": is_late}
+    sums = [s for name, part in parts.items() for s in money.amount_stats(F.when(part, number), name)]
+    totals = silver.groupBy(month.alias("month"), "currency").agg(
+        *[F.count_if(part).alias(f"{name}_count") for name, part in parts.items()], *sums
+    )
+    amounts = {name: F.coalesce(money.plain_sum(name), F.lit(0.0)).alias(f"{name}_amount") for name in parts}
+    return totals.select("month", "currency", "closed_count", amounts["closed"], "late_count", amounts["late"])

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import settings
-from ledgerlake.operators import customers, labels, models, validation
+from ledgerlake.operators import behaviour, customers, labels, models, validation
 from ledgerlake.plans import payments
 from ledgerlake.sources import readers, sinks
 from ledgerlake.sources.scratch import stored
@@ -53,6 +53,16 @@ def payment_final_status(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def payment_behaviour_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payment against its customer's earlier behaviour, as input for fraud models and reviewers."""
+    return behaviour.payment_behaviour(payments.silver_frame(spark, data_dir))
+
+
+def risk_migration_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How customers move between risk segments from one scoring to the next, for credit-risk reporting."""
+    return customers.risk_migration(payments.scan_risk_scores(spark, data_dir))
+
+
 def _forecast_inputs() -> dict:
     """What the forecast learns from; a missing value counts as 0, and a missing score has a flag of its own."""
     known = F.coalesce(F.col("risk_score").between(0, 100), F.lit(False))

@@ -49,3 +49,39 @@ payments AS (
 )
 SELECT *, count(*) OVER (PARTITION BY transaction_id) > 1 AS id_reused FROM payments
 """
+
+PAYMENT_BEHAVIOUR_FEATURES_SQL = LAYER_CTES + """,
+timed AS (SELECT *, epoch_us(transaction_ts) AS micros, CASE WHEN NOT isnan(amount) THEN amount END AS number FROM silver)
+SELECT transaction_id, customer_id, transaction_ts, amount,
+       count(*) OVER day AS payments_24h, coalesce(sum(number) OVER day, 0) AS amount_24h,
+       max(transaction_ts) OVER earlier AS previous_ts, avg(number) OVER usual AS usual_amount,
+       count(*) OVER same_category = 0 AS new_category
+FROM timed
+WINDOW day AS (PARTITION BY customer_id ORDER BY micros RANGE BETWEEN 86399999999 PRECEDING AND CURRENT ROW),
+       earlier AS (PARTITION BY customer_id ORDER BY micros RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+       usual AS (PARTITION BY customer_id ORDER BY micros RANGE BETWEEN 7776000000000 PRECEDING AND 1 PRECEDING),
+       same_category AS (PARTITION BY customer_id, lower(merchant_category)
+                         ORDER BY micros RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
+
+RISK_MIGRATION_MATRIX_SQL = """
+WITH scored AS (
+    SELECT DISTINCT customer_id, score_date,
+           CASE WHEN lower(trim(risk_segment, ' ')) IN ('low', 'medium', 'high') THEN lower(trim(risk_segment, ' ')) ELSE 'unknown' END AS segment
+    FROM risk_score_history
+),
+dates AS (
+    SELECT score_date AS from_date, lead(score_date) OVER (ORDER BY score_date) AS to_date
+    FROM (SELECT DISTINCT score_date FROM scored) QUALIFY to_date IS NOT NULL
+),
+moves AS (
+    SELECT d.from_date, d.to_date, coalesce(a.segment, 'unscored') AS from_segment, coalesce(b.segment, 'unscored') AS to_segment
+    FROM dates d
+    JOIN (SELECT DISTINCT customer_id FROM scored) c ON true
+    LEFT JOIN scored a ON a.customer_id = c.customer_id AND a.score_date = d.from_date
+    LEFT JOIN scored b ON b.customer_id = c.customer_id AND b.score_date = d.to_date
+    WHERE a.customer_id IS NOT NULL OR b.customer_id IS NOT NULL
+)
+SELECT *, customers / sum(customers) OVER (PARTITION BY from_date, from_segment) AS share
+FROM (SELECT from_date, to_date, from_segment, to_segment, count(*) AS customers FROM moves GROUP BY ALL)
+"""

@@ -1,4 +1,4 @@
-"""Keeping stored layer tables up to date: daily loads, merging small files, and checks of what is stored."""
+"""Keeping stored layer tables up to date: daily loads, late profiles, erasure, merging small files, and checks."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake import settings
 from ledgerlake.functions import parsing
+from ledgerlake.operators import history as hist
 from ledgerlake.operators import layers, marts, reconcile
 from ledgerlake.plans import payments
 from ledgerlake.sources import partitions, readers
@@ -18,6 +19,7 @@ from ledgerlake.sources.scratch import stored
 LOADS_SCHEMA = "load_date date"
 BRONZE, REJECTED, SILVER = "bronze.transactions", "bronze.rejected_transactions", "silver.clean_transactions"
 FEATURES = "silver.transaction_monitoring_features"
+HISTORY = "silver.customer_profile_history"
 RISK, REVENUE = "gold.customer_risk_summary", "gold.monthly_revenue_summary"
 #: Merged data files are about this large.
 FILE_BYTES = 128 << 20
@@ -89,7 +91,7 @@ def load_day(
         silver = _read(spark, SILVER, lake_dir)
         replace(FEATURES, layers.monitoring_features(silver.where(_among("event_date", dates))))
         months = silver.where(F.trunc("event_date", "month").isin(sorted({d.replace(day=1) for d in dates})))
-        replace(RISK, marts.customer_risk_summary(months, _read(spark, "silver.customer_profile_history", lake_dir)))
+        replace(RISK, marts.customer_risk_summary(months, _read(spark, HISTORY, lake_dir)))
         replace(REVENUE, marts.monthly_revenue_summary(months))
         spark.createDataFrame([(load_date,)], LOADS_SCHEMA).write.parquet(_loads_path(spark, lake_dir), mode="append")
     return loaded_partitions(spark, load_date, lake_dir)
@@ -115,6 +117,99 @@ def loaded_partitions(spark: SparkSession, load_date: _dt.date, lake_dir: str |
     return reduce(DataFrame.unionByName, parts).where("new_payments > 0")
 
 
+def _replace(spark: SparkSession, table: str, rows: DataFrame, values: list, lake_dir: str | None) -> None:
+    """Give the listed partitions of a layer table the content ``rows``, which may be none for some of them."""
+    _, _, parts, schema = payments.LAYER_TABLES[table]
+    partitions.replace_partitions(spark, _path(spark, table, lake_dir), rows.select(*schema.names), parts[0], among=values)
+
+
+def _months(dates: list) -> list:
+    return sorted({d.replace(day=1) for d in dates if d is not None})
+
+
+def replay_quarantine(spark: SparkSession, customers: DataFrame, lake_dir: str | None = None) -> DataFrame:
+    """Judge the quarantined payments again with the profiles known by now, and bring every table up to date.
+
+    Silver and its features are written anew from stored bronze, for the days
+    that release a payment only; bronze keeps its files.  Profiles that changed
+    since the last run renew the history, and with it the risk summary of every
+    month.  The quarantine comes last, so a run that was stopped can simply be
+    repeated; when there is nothing to release, nothing is written.
+
+    Returns, per event date with payments in quarantine before: ``quarantined``
+    and of these ``released`` to silver, ``still_rejected`` and ``left_out``,
+    whose only fault left is a NULL currency.
+    """
+    finish_stopped_changes(spark, lake_dir)
+    judged = layers.classify_transactions(_read(spark, REJECTED, lake_dir).drop("reject_reason"), customers)
+    still = F.col("reject_reason").isNotNull()
+    report = judged.groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("quarantined"),
+        F.count_if("is_silver").alias("released"),
+        F.count_if(still).alias("still_rejected"),
+        F.count_if(~still & ~F.col("is_silver")).alias("left_out"),
+    )
+    report = stored(spark, report, "replayed-quarantine")
+    changed = report.where("still_rejected < quarantined").select("event_date", "released").collect()  # calendar days
+    days = [r.event_date for r in changed if r.released]
+    if days:
+        bronze = _read(spark, BRONZE, lake_dir).where(_among("event_date", days))
+        _replace(spark, SILVER, layers.silver_transactions(bronze, customers), days, lake_dir)
+        silver = _read(spark, SILVER, lake_dir)
+        _replace(spark, FEATURES, layers.monitoring_features(silver.where(_among("event_date", days))), days, lake_dir)
+        in_months = silver.where(F.trunc("event_date", "month").isin(_months(days)))
+        _replace(spark, REVENUE, marts.monthly_revenue_summary(in_months), _months(days), lake_dir)
+    history, held = hist.profile_history(customers), _read(spark, HISTORY, lake_dir)
+    renewed = history.count() != held.count() or not history.exceptAll(held).isEmpty()
+    if days or renewed:
+        risk = marts.customer_risk_summary(_read(spark, SILVER, lake_dir), history)
+        payments.write_layer(spark, risk, RISK, lake_dir)
+    if renewed:
+        payments.write_layer(spark, history, HISTORY, lake_dir)
+    if changed:
+        days = [r.event_date for r in changed]
+        _replace(spark, REJECTED, judged.where(still & _among("event_date", days)), days, lake_dir)
+    return report
+
+
+def erase_customers(spark: SparkSession, customer_ids: list[str], lake_dir: str | None = None) -> DataFrame:
+    """Remove all rows of the given customers from the stored layers, and correct the gold summaries.
+
+    Ids match whatever their case and spaces at both ends.  Daily partitions
+    without such rows keep their files; no file that holds one stays.  Bronze
+    comes last and tells which days are concerned, so a run that was stopped can
+    simply be repeated.  Returns ``table_name, rows_before, rows_after``.
+    """
+    finish_stopped_changes(spark, lake_dir)
+    asked = [i.strip(" ").lower() for i in customer_ids]
+    theirs = F.coalesce(F.lower(parsing.strip_spaces("customer_id")).isin(asked), F.lit(False))
+
+    def sizes(name: str) -> DataFrame:
+        tables = [_read(spark, t, lake_dir).agg(F.count(F.lit(1)).alias(name)).withColumn("table_name", F.lit(t)) for t in payments.LAYER_TABLES]
+        return stored(spark, reduce(DataFrame.unionByName, tables), "table-sizes")
+
+    def days_of(table: str) -> list:
+        return [r[0] for r in _read(spark, table, lake_dir).where(theirs).select("event_date").distinct().collect()]  # calendar days
+
+    def erase(table: str, days: list) -> None:
+        if days:
+            _replace(spark, table, _read(spark, table, lake_dir).where(_among("event_date", days) & ~theirs), days, lake_dir)
+
+    before, concerned = sizes("rows_before"), days_of(BRONZE)
+    for table in (REJECTED, SILVER, FEATURES):
+        erase(table, days_of(table))
+    history = _read(spark, HISTORY, lake_dir)
+    if not history.where(theirs).isEmpty():
+        payments.write_layer(spark, stored(spark, history.where(~theirs), "kept-profiles"), HISTORY, lake_dir)
+    months = _months(concerned)
+    if months:
+        silver = _read(spark, SILVER, lake_dir).where(F.trunc("event_date", "month").isin(months))
+        _replace(spark, RISK, marts.customer_risk_summary(silver, _read(spark, HISTORY, lake_dir)), months, lake_dir)
+        _replace(spark, REVENUE, marts.monthly_revenue_summary(silver), months, lake_dir)
+    erase(BRONZE, concerned)
+    return before.join(sizes("rows_after"), "table_name").select("table_name", "rows_before", "rows_after")
+
+
 def compact_layers(spark: SparkSession, lake_dir: str | None = None, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Merge the small files in the daily partitions of the layer tables, changing no row.
 

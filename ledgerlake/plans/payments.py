@@ -157,6 +157,16 @@ def customer_risk_summary(spark: SparkSession, data_dir: str, lake_dir: str | No
     return write_layer(spark, summary, "gold.customer_risk_summary", lake_dir)
 
 
+def account_spend_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly silver spend per account type and region."""
+    return marts.account_spend_by_type(silver_frame(spark, data_dir), scan_accounts(spark, data_dir))
+
+
+def month_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each month's revenue changed through payments that arrived after the month had closed."""
+    return marts.month_close_restatement(silver_frame(spark, data_dir))
+
+
 def approx_customer_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk summary with approximate distinct customer counts."""
     return marts.approx_customer_risk_summary(silver_frame(spark, data_dir), history_frame(spark, data_dir))

@@ -373,3 +373,23 @@ SCAN_CUSTOMER_PROFILES_SQL = (
 SCAN_ACCOUNTS_SQL = "SELECT account_id, customer_id, account_type, opened_date, region FROM account_master"
 SCAN_MERCHANT_CATEGORIES_SQL = "SELECT merchant_category, category_group, risk_weight FROM merchant_categories"
 SCAN_RISK_SCORES_SQL = "SELECT customer_id, score_date, risk_score, risk_segment FROM risk_score_history"
+
+ACCOUNT_SPEND_BY_TYPE_SQL = LAYER_CTES + """
+SELECT CAST(date_trunc('month', s.event_date) AS DATE) AS month, lower(trim(a.account_type, ' ')) AS account_type,
+       lower(trim(a.region, ' ')) AS region, count(*) AS transaction_count,
+       sum(s.amount) AS monthly_spend, avg(s.amount) AS avg_transaction_amount
+FROM silver s LEFT JOIN account_master a ON a.account_id = s.account_id
+GROUP BY ALL
+"""
+
+MONTH_CLOSE_RESTATEMENT_SQL = LAYER_CTES + """,
+dated AS (
+    SELECT CAST(date_trunc('month', event_date) AS DATE) AS month, currency, CASE WHEN NOT isnan(amount) THEN amount END AS number,
+           timezone('UTC', received_at) >= date_trunc('month', event_date) + INTERVAL 1 MONTH AS is_late
+    FROM silver
+)
+SELECT month, currency,
+       count(*) FILTER (WHERE NOT is_late) AS closed_count, coalesce(sum(number) FILTER (WHERE NOT is_late), 0) AS closed_amount,
+       count(*) FILTER (WHERE is_late) AS late_count, coalesce(sum(number) FILTER (WHERE is_late), 0) AS late_amount
+FROM dated GROUP BY month, currency
+"""

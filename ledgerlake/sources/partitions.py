@@ -20,9 +20,13 @@ def _file_system(spark: SparkSession, path: str) -> tuple:
     return folder.getFileSystem(spark._jsc.hadoopConfiguration()), folder
 
 
-def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, by: str, files: Column | None = None) -> None:
+def replace_partitions(
+    spark: SparkSession, path: str, rows: DataFrame, by: str, files: Column | None = None, among: list | None = None
+) -> None:
     """Replace the partitions of the table at ``path`` that ``rows`` has rows for; all others keep their files.
 
+    Partitions listed in ``among`` that ``rows`` has no row for are left empty.
+
     Call :func:`finish_swap` before reading a table to change it.  ``rows`` may
     read the table itself.  Each partition gets as many files as the
     column ``files`` says, or a few that suit its size.  A column ``_files`` of
@@ -30,7 +34,13 @@ def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, by: str,
     """
     copy = f"{path}/{SWAP_FOLDER}"
     rows.write.parquet(copy, mode="overwrite")
-    _swap_in(spark, path, spark.read.schema(rows.schema).parquet(copy), by, files)
+    new = spark.read.schema(rows.schema).parquet(copy)
+    _swap_in(spark, path, new, by, files)
+    if among:
+        filled = {r[0] for r in new.select(by).distinct().collect()}  # one value per partition
+        for value in set(among) - filled:
+            name = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+            new.limit(0).drop(by).write.parquet(f"{path}/{by}={name}", mode="overwrite")
     system, folder = _file_system(spark, copy)
     system.delete(folder, True)  # written above
 

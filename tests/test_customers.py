@@ -7,8 +7,9 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerlake.operators import customers
+from ledgerlake.operators import behaviour, customers
 from ledgerlake.plans import customers as C
 from ledgerlake.plans import customers_sql as Q
 from ledgerlake.plans.payments_sql import LAYER_CTES
@@ -21,6 +22,8 @@ from tests.frames import assert_same_rows, duck, duck_rows, spark_rows
         (C.customer_risk_features, Q.CUSTOMER_RISK_FEATURES_SQL),
         (C.denormalised_payments, Q.DENORMALISED_PAYMENTS_SQL),
         (C.payment_final_status, Q.PAYMENT_FINAL_STATUS_SQL),
+        (C.payment_behaviour_features, Q.PAYMENT_BEHAVIOUR_FEATURES_SQL),
+        (C.risk_migration_matrix, Q.RISK_MIGRATION_MATRIX_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", ""),
 )
@@ -94,6 +97,34 @@ def test_payments_count_from_the_day_they_were_known(spark):
     ]
 
 
+def test_behaviour_at_the_edges_of_its_windows(spark):
+    at = dt.datetime(2025, 6, 30, 12, tzinfo=dt.timezone.utc)
+    ago = lambda **past: at - dt.timedelta(**past)
+    nan = float("nan")
+    payments = [
+        ("now", at, 8.0, None), ("same time", at, nan, "Fuel"), ("soon", ago(seconds=-1), 1e30, "FUEL"),
+        ("within", ago(hours=23, minutes=59), 4.0, "food"), ("a day", ago(days=1), 2.0, "Food"),
+        ("oldest", ago(days=90), 6.0, None), ("too old", ago(days=90, seconds=1), 100.0, "fuel"),
+    ]
+    silver = spark.createDataFrame(
+        [(i, "C1", t, a, c) for i, t, a, c in payments] + [("other", "C2", at, nan, "fuel")],
+        "transaction_id string, customer_id string, transaction_ts timestamp, amount double, merchant_category string",
+    )
+    previous = F.unix_timestamp("transaction_ts") - F.unix_timestamp("previous_ts")
+    found = behaviour.payment_behaviour(silver).select("transaction_id", "payments_24h", "amount_24h", previous, "usual_amount", "new_category")
+    assert {r[0]: tuple(r[1:]) for r in found.collect()} == {
+        "now": (3, 12.0, 86340, 4.0, False),
+        "same time": (3, 12.0, 86340, 4.0, False),
+        "soon": (4, 1e30, 1, 14 / 3, False),
+        "within": (2, 6.0, 60, 36.0, False),
+        "a day": (1, 2.0, 89 * 86400, 53.0, True),
+        "oldest": (2, 106.0, 1, 100.0, True),
+        "too old": (1, 100.0, None, None, True),
+        "other": (1, 0.0, None, None, True),
+    }
+    assert behaviour.payment_behaviour(silver.limit(0)).count() == 0
+
+
 def test_forecast_learns_from_the_past_only(spark, sf001, tmp_path):
     rows = C.high_risk_forecast(spark, sf001, lake_dir=str(tmp_path)).collect()
     features = {(r.customer_id, r.score_date): r for r in C.customer_risk_features(spark, sf001).collect()}

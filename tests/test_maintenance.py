@@ -125,3 +125,62 @@ def test_compaction_merges_files_and_survives_a_stop(spark, feeds, tmp_path, mon
     untouched = {n for n in files if "2025-03" in n or "silver/clean" not in n}
     assert untouched <= set(_files(lake))
     assert all(r.files_before == r.files_after == 1 for r in maintenance.compact_layers(spark, lake).collect())
+
+
+def _changed_folders(lake: str, before: dict, after: dict) -> set[str]:
+    return {os.path.relpath(os.path.dirname(n), lake) for n, t in before.items() if after.get(n) != t}
+
+
+def test_replayed_quarantine_equals_a_full_refresh(spark, feeds, tmp_path, monkeypatch):
+    raw, customers = feeds
+    more = [
+        _payment(200, "2025-02-02", "2025-03-10", customer="late"),
+        _payment(201, "2025-02-07", "2025-03-10", customer="late", amount=2000.0),
+        _payment(202, "2025-02-07", "2025-03-10", customer="late", currency=None),
+        _payment(203, "2025-02-07", "2025-03-10", customer="late", amount=-1.0),
+        _payment(204, "2025-02-09", "2025-03-10", customer="late", currency=None),
+    ]
+    raw = raw.unionByName(spark.createDataFrame(more, RAW))
+    new = [(c, "B", "Y", "high", 2.0, dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)) for c in ("late", "C1")]
+    all_customers = customers.unionByName(spark.createDataFrame(new, PROFILES))
+    full, lake = str(tmp_path / "full"), str(tmp_path / "lake")
+    jobs.refresh_layers(spark, raw, all_customers, full)
+    jobs.refresh_layers(spark, raw, customers, lake)
+    before = _files(lake)
+    with monkeypatch.context() as patch:  # a run that stops before the quarantine is written
+        patch.setattr(payments, "write_layer", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            maintenance.replay_quarantine(spark, all_customers, lake)
+    report = {str(r[0]): tuple(r[1:]) for r in maintenance.replay_quarantine(spark, all_customers, lake).collect()}
+    assert report == {"None": (1, 0, 1, 0), "2025-02-02": (2, 1, 1, 0), "2025-02-07": (3, 1, 1, 1), "2025-02-09": (1, 0, 0, 1)}
+    assert _contents(spark, lake) == _contents(spark, full)
+    after = _files(lake)
+    assert not [f for f in _changed_folders(lake, before, after) if f.startswith("bronze/transactions")]
+    maintenance.replay_quarantine(spark, all_customers, lake)
+    assert _files(lake) == after
+
+
+def test_erased_customers_leave_no_trace(spark, feeds, tmp_path):
+    raw, customers = feeds
+    theirs = [_payment(300, "2025-01-01", "2025-03-10", customer="Gone "), _payment(301, "2025-05-05", "2025-03-10", customer="Gone"),
+              _payment(302, None, "2025-03-10", customer="GONE")]
+    profile = [(c, "B", "Y", "high", 2.0, dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)) for c in ("Gone", " gone")]
+    never, lake = str(tmp_path / "never"), str(tmp_path / "lake")
+    jobs.refresh_layers(spark, raw, customers, never)
+    jobs.refresh_layers(
+        spark, raw.unionByName(spark.createDataFrame(theirs, RAW)), customers.unionByName(spark.createDataFrame(profile, PROFILES)), lake
+    )
+    before = _files(lake)
+    sizes = {r.table_name: r.rows_before - r.rows_after for r in maintenance.erase_customers(spark, ["gone", "nobody else"], lake).collect()}
+    assert sizes == {
+        maintenance.BRONZE: 3, maintenance.REJECTED: 1, maintenance.SILVER: 2, maintenance.FEATURES: 2,
+        maintenance.HISTORY: 2, maintenance.RISK: 2, maintenance.REVENUE: 1,
+    }
+    assert _contents(spark, lake) == _contents(spark, never)
+    after = _files(lake)
+    days = {f.split("=")[1] for f in _changed_folders(lake, before, after) if "event_date" in f}
+    assert days == {"2025-01-01", "2025-05-05", "__HIVE_DEFAULT_PARTITION__"}
+    held = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet").schema("customer_id string").parquet(lake)
+    assert held.where("lower(trim(customer_id)) = 'gone'").isEmpty()
+    maintenance.erase_customers(spark, ["gone"], lake)
+    assert _files(lake) == after

@@ -19,6 +19,8 @@ CASES = [
     ("risk_summary", P.customer_risk_summary, Q.CUSTOMER_RISK_SUMMARY_SQL),
     ("risk_summary_pit", P.risk_summary_point_in_time, Q.RISK_SUMMARY_POINT_IN_TIME_SQL),
     ("monthly_revenue", P.monthly_revenue_summary, Q.MONTHLY_REVENUE_SUMMARY_SQL),
+    ("spend_by_type", P.account_spend_by_type, Q.ACCOUNT_SPEND_BY_TYPE_SQL),
+    ("restatement", P.month_close_restatement, Q.MONTH_CLOSE_RESTATEMENT_SQL),
     ("customer_monthly", P.customer_monthly_summary, Q.CUSTOMER_MONTHLY_SUMMARY_SQL),
     ("rolling", P.rolling_three_month_spend, Q.ROLLING_THREE_MONTH_SPEND_SQL),
     ("mom", P.month_over_month_change, Q.MONTH_OVER_MONTH_CHANGE_SQL),
