@@ -7,6 +7,8 @@ a job is stopped between the two, the copy is still there, and
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -38,9 +40,15 @@ def replace_partitions(
     _swap_in(spark, path, new, by, files)
     if among:
         filled = {r[0] for r in new.select(by).distinct().collect()}  # one value per partition
-        for value in set(among) - filled:
+        columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in rows.drop(by).schema]
+        nothing = spark.range(1).where(F.lit(False)).select(*columns)
+
+        def leave_empty(value: object) -> None:
             name = "__HIVE_DEFAULT_PARTITION__" if value is None else value
-            new.limit(0).drop(by).write.parquet(f"{path}/{by}={name}", mode="overwrite")
+            nothing.write.parquet(f"{path}/{by}={name}", mode="overwrite")
+
+        with ThreadPoolExecutor(16) as writers:  # tiny jobs, whose cost is waiting for the file system
+            list(writers.map(leave_empty, set(among) - filled))
     system, folder = _file_system(spark, copy)
     system.delete(folder, True)  # written above
 
