@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from ledgerlake.llm import (
 )
 from ledgerlake.llm.common import stored
 
-#: Session setting with the secret key of the surrogates; set it to keep them stable and unguessable.
+#: Session setting with the secret key of the surrogates; set it to keep them the same in every run. Unset, each run draws its own.
 SURROGATE_KEY_CONF = "spark.ledgerlake.surrogateKey"
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -49,7 +50,7 @@ def _whole_numbers(embeddings: DataFrame, scale: int) -> DataFrame:
 
 def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with personal data replaced by surrogates, and how many entities each had."""
-    key = spark.conf.get(SURROGATE_KEY_CONF, "change-me")
+    key = spark.conf.get(SURROGATE_KEY_CONF, None) or secrets.token_hex(32)
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return surrogates.replace_personal_data(docs, key)
 
