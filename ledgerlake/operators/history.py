@@ -32,10 +32,23 @@ def record_hash() -> Column:
     )
 
 
+#: A customer's versions take this many consecutive keys.
+VERSIONS_PER_CUSTOMER = 1_000_000
+
+
 def surrogate_key(customer_id: Column, version: Column) -> Column:
-    """A stable bigint key: the first 15 hex digits of SHA-256 over id and version number."""
+    """A stable bigint key of a customer's version.
+
+    An id of the feed's own form (``C`` and ten digits) gives a positive key made
+    of its digits and the version number, so no two versions share one.  Any other
+    id, and a version beyond ``VERSIONS_PER_CUSTOMER``, gives a negative key from
+    the first 15 hex digits of SHA-256 over id and version number.
+    """
     digest = F.sha2(F.concat_ws("#", customer_id, version.cast("string")), 256)
-    return F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
+    hashed = F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
+    number = F.substring(customer_id, 2, 10).try_cast("long") * VERSIONS_PER_CUSTOMER + version
+    regular = customer_id.rlike("^C[0-9]{10}\\z") & (version < VERSIONS_PER_CUSTOMER)
+    return F.when(regular, number).otherwise(-hashed - 1)
 
 
 def version_order() -> Window:

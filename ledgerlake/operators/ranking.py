@@ -8,7 +8,8 @@ partition would put every row in one task, so the order is built in pieces:
    counts (map-side combine, so a score shared by a third of the rows
    becomes one row);
 2. approximate quantiles of the distinct scores cut them into buckets, so
-   tied scores always share a bucket and buckets are balanced;
+   tied scores always share a bucket; there are as many buckets as keep
+   each near ``SCORES_PER_BUCKET`` scores, whatever the size of the input;
 3. per-bucket totals (one row per bucket) become starting offsets, which
    are small and go into the plan as literals;
 4. inside each bucket a window adds the running counts to the offset.
@@ -31,6 +32,9 @@ from ledgerlake import settings
 # Thresholds of the default sweep: k/20 for k = 1..19 (0.05 to 0.95).
 DEFAULT_GRID = [k / 20 for k in range(1, 20)]
 
+# Distinct scores that one task sorts at a time.
+SCORES_PER_BUCKET = 200_000
+
 # Smallest share a PSI bin may have, so that empty bins give a finite log.
 PSI_FLOOR = 0.0001
 
@@ -55,7 +59,7 @@ class ScoreSteps:
     feeds three passes.
     """
 
-    def __init__(self, df: DataFrame, label: str = "label", score: str = "score", buckets: int = 256):
+    def __init__(self, df: DataFrame, label: str = "label", score: str = "score", bucket_size: int = SCORES_PER_BUCKET):
         rows = scored_rows(df, label, score)
         spark = rows.sparkSession
         settings.ensure_checkpoint_dir(spark)
@@ -64,8 +68,10 @@ class ScoreSteps:
             .agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("pos"))
             .checkpoint(eager=True)
         )
+        buckets = max(-(-per_score.count() // bucket_size), spark.sparkContext.defaultParallelism)
         probs = [i / buckets for i in range(1, buckets)]
-        cut_row = per_score.agg(F.percentile_approx("score", probs, 20 * buckets).alias("cuts")).first()
+        sketch = F.percentile_approx("score", probs or [0.5], 20 * buckets)
+        cut_row = per_score.agg(sketch.alias("cuts")).first()
         cuts = sorted({c for c in (cut_row["cuts"] or []) if c is not None and math.isfinite(c)})
         splits = [-math.inf, *(cuts or [0.0]), math.inf]
         bucketed = Bucketizer(splits=splits, inputCol="score", outputCol="_bucket").transform(per_score)

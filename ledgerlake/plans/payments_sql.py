@@ -78,7 +78,10 @@ versioned AS (
 ),
 history AS (
     SELECT
-        ('0x' || substr(sha256(customer_id || '#' || CAST(version AS VARCHAR)), 1, 15))::BIGINT AS customer_sk,
+        CASE WHEN regexp_full_match(customer_id, 'C[0-9]{10}') AND version < 1000000
+             THEN CAST(substr(customer_id, 2) AS BIGINT) * 1000000 + version
+             ELSE -('0x' || substr(sha256(customer_id || '#' || CAST(version AS VARCHAR)), 1, 15))::BIGINT - 1
+        END AS customer_sk,
         customer_id, customer_name, risk_segment, city, risk_score,
         CAST(timezone('UTC', profile_updated_at) AS DATE) AS valid_from,
         CASE WHEN NOT is_current THEN CAST(timezone('UTC', next_updated_at) AS DATE) - 1 END AS valid_to,

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import money
-from ledgerlake.operators import ranking, stats
+from ledgerlake.operators import history, ranking, stats
 from ledgerlake.sources import sinks
 from ledgerlake.streaming.payments import late_flags
 
@@ -73,3 +73,16 @@ def test_lateness_limit_below_a_day(spark):
     batch = spark.createDataFrame(rows, "transaction_ts timestamp, received_at timestamp")
     flagged = late_flags(batch, None, dt.timedelta(hours=12)).orderBy("received_at")
     assert [r.is_late for r in flagged.select(F.col("is_late")).collect()] == [False, False, True]
+
+
+def test_version_keys_never_clash(spark):
+    """Ids of the feed's form have keys made of their digits; others have hashed, negative ones."""
+    ids = ["C0000000007", "C0000000070", "C9999999999", "C0000000007 ", "c0000000007", "C123", "C0000000007\n", ""]
+    rows = [(i, v) for i in ids for v in (1, 2, 999_999, 1_000_000)]
+    df = spark.createDataFrame(rows, "id string, v int")
+    keys = {(r.id, r.v): r.k for r in df.select("id", "v", history.surrogate_key(F.col("id"), F.col("v")).alias("k")).collect()}
+    assert keys["C0000000007", 2] == 7_000_002
+    assert keys["C9999999999", 999_999] == 9_999_999_999_999_999
+    assert {i for i, v in keys if keys[i, v] > 0} == set(ids[:3])
+    assert keys["C0000000007", 1_000_000] < 0
+    assert len(set(keys.values())) == len(rows)

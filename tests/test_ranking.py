@@ -55,8 +55,10 @@ def test_auc_matches_pair_count_with_many_buckets(spark):
     scores = np.round(rng.random(600), 2)  # heavy ties
     labels_ = (rng.random(600) < scores).astype(int)
     df = _frame(spark, [(int(l), float(s)) for l, s in zip(labels_, scores)])
-    steps = ranking.ScoreSteps(df, buckets=8)
+    steps = ranking.ScoreSteps(df, bucket_size=5)
     assert steps.total_n == 600
+    below = {r["score"]: r["below_n"] for r in steps.steps.collect()}
+    assert below == {float(s): int((scores < s).sum()) for s in np.unique(scores)}
     auc = ranking.roc_auc(df).first()["roc_auc"]
     assert auc == pytest.approx(_brute_auc(labels_, scores), rel=1e-12)
 
