@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,19 +13,29 @@ from pyspark.sql import types as T
 
 from ledgerlake.llm.hashing import mix, text_slices, word_hashes
 
-#: Phrases of notices that web pages repeat; a short line with one of them is boilerplate.
-BOILERPLATE = (
-    "all rights reserved",
-    "accept cookies",
-    "enable javascript",
-    "privacy policy",
-    "terms of use",
-    "sign up for our newsletter",
-    "click here",
-    "licensed under",
-    "released under",
-)
-_NOTICE = re.compile("|".join(BOILERPLATE), re.I)
+#: Phrases of notices that web pages repeat, by language; a short line with one of them is boilerplate.
+BOILERPLATE = {
+    "en": (
+        "all rights reserved", "accept cookies", "enable javascript", "privacy policy", "terms of use",
+        "sign up for our newsletter", "click here", "licensed under", "released under",
+    ),
+    "de": (
+        "alle rechte vorbehalten", "cookies akzeptieren", "javascript aktivieren", "datenschutzerklärung",
+        "nutzungsbedingungen", "newsletter abonnieren", "hier klicken", "lizenziert unter",
+    ),
+    "fr": (
+        "tous droits réservés", "accepter les cookies", "activer javascript", "politique de confidentialité",
+        "conditions d'utilisation", "abonnez-vous à notre newsletter", "cliquez ici", "sous licence",
+    ),
+    "es": (
+        "todos los derechos reservados", "aceptar cookies", "activar javascript", "política de privacidad",
+        "condiciones de uso", "suscríbete a nuestro boletín", "haz clic aquí", "bajo licencia", "bajo la licencia",
+    ),
+}
+_NOTICE = re.compile("|".join(re.escape(phrase) for phrases in BOILERPLATE.values() for phrase in phrases), re.I)
+#: A menu is at least so many lines in a row, each of at most so many words and without the end of a sentence.
+MENU_LINES, MENU_WORDS = 3, 4
+_OPEN_END = re.compile(r"[^\W_]\s*\Z")
 _NOISE = re.compile(r"[#*$%&<>!?|]{2,}(?=\s|$)")
 _SEPARATOR = re.compile(r"(?:^|\s)[|»›·•>](?=\s|$)")
 _SYMBOL = np.zeros(256, dtype=np.int64)
@@ -36,13 +47,13 @@ def line_fault(line: str, words: int) -> str | None:
 
     - punctuation: a quarter of its words end in a run of symbols;
     - navigation: separators stand between fragments of at most three words;
-    - boilerplate: a known notice in a line of at most 20 words.
+    - boilerplate: a known notice in a line of at most 20 words, in any of the languages.
     """
     if 4 * len(_NOISE.findall(line)) >= max(words, 4):
         return "punctuation"
     if (bars := len(_SEPARATOR.findall(line))) >= 2 and words - bars <= 3 * (bars + 1):
         return "navigation"
-    if words <= 20 and _NOTICE.search(line):
+    if words <= 20 and _NOTICE.search(unicodedata.normalize("NFC", line).replace("\u2019", "'")):
         return "boilerplate"
     return None
 
@@ -60,15 +71,35 @@ def _repeated(hashes: np.ndarray) -> int:
     return int(covered.sum())
 
 
+def menu_lines(lines: list[str], words: list[int]) -> set[int]:
+    """Places of the lines that form menus: short entries in a row, none of which ends a sentence.
+
+    Blank lines neither count nor end a menu.
+    """
+    found, run = set(), []
+    for i, (line, n) in enumerate(zip(lines, words)):
+        if not n:
+            continue
+        if n <= MENU_WORDS and _OPEN_END.search(line):
+            run.append(i)
+            continue
+        if len(run) >= MENU_LINES:
+            found.update(run)
+        run = []
+    return found.union(run) if len(run) >= MENU_LINES else found
+
+
 def _clean(text: str) -> tuple[str, int, int]:
     """The text without failing lines, the characters lost, and lines that repeat an earlier one."""
     kept, lost, seen, repeats = [], 0, set(), 0
-    for line in text.split("\n"):
-        words = len(line.encode().split())
-        if words:
+    lines = text.split("\n")
+    words = [len(line.encode().split()) for line in lines]
+    menus = menu_lines(lines, words)
+    for i, (line, n) in enumerate(zip(lines, words)):
+        if n:
             repeats += line in seen
             seen.add(line)
-        if words and line_fault(line, words):
+        if n and (i in menus or line_fault(line, n)):
             lost += len(line)
         else:
             kept.append(line)
@@ -80,7 +111,7 @@ def clean_lines(docs: DataFrame, max_lost: float = 0.3) -> DataFrame:
 
     Returns ``doc_id, text, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, lost_chars, kept``.  ``text`` has no line that
-    fails a rule of :func:`line_fault`.  A document is kept if it has at least
+    fails a rule of :func:`line_fault` or belongs to a menu (:func:`menu_lines`).  A document is kept if it has at least
     50 words, at most half of them in repeated three-word windows, and the
     dropped lines held at most ``max_lost`` of its characters.  NULL or empty
     text has no words and is not kept; repeated rows are judged one by one.
