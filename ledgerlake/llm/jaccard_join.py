@@ -185,16 +185,17 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     )
     reach = F.expr(f"(n - place) * {100 + percent} div {percent} - n")
     rows = spread.select("region", "doc_id", "n", reach.alias("reach"), F.col("doc_id").alias("component"))
-    links, groups, pivots = None, None, 1
+    groups, pivots = None, 1
     while True:
         met = stored(spark, _meet(rows, pivots), "regions")
         pairs = met.select("doc_id", F.explode("hits").alias("hit"))
         pairs = pairs.select(F.least("doc_id", "hit").alias("a"), F.greatest("doc_id", "hit").alias("b")).distinct()
         pairs = stored(spark, _possible(stored(spark, pairs, "met-pairs"), classes, percent), "candidates")
         found = stored(spark, _links(docs, pairs, words, percent), "links")
-        if not found.isEmpty() or groups is None:
-            links = found if links is None else links.unionAll(found)
-            groups = stored(spark, components(links), "components")
+        if groups is None:
+            groups = stored(spark, components(found), "components")
+        elif not found.isEmpty():  # earlier links count as one from each member to its component
+            groups = stored(spark, components(found.unionAll(groups.toDF("a", "b"))), "components")
         rest = met.where(~F.col("is_pivot")).select("region", "doc_id", "n", "reach")
         if rest.isEmpty():
             break
