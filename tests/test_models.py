@@ -107,3 +107,17 @@ def test_cross_validation_measures_rows_the_models_have_not_seen(spark):
     held = [r.held_out_rows for r in found]
     assert sum(held) == 160 and sum(n > 80 for n in held) <= 1 and max(held) >= 41  # all copies in one fold
     assert all(0.8 < r.roc_auc <= 1 and 0 < r.ks <= 1 for r in found)
+
+
+def test_tree_models_train_on_counts_of_equal_rows(spark, monkeypatch):
+    """Ten times the rows take no more training rows, and give the same boosted trees."""
+    read = []
+    plain = models.Pipeline.fit
+    monkeypatch.setattr(models.Pipeline, "fit", lambda self, rows: read.append(rows.count()) or plain(self, rows))
+    rows = [(i % 40 / 8, "ab"[i % 2], int(i % 40 + i % 7 > 22)) for i in range(400)]
+    frame = spark.createDataFrame(rows, "x double, kind string, flag int")
+    once, often = (models.fit_risk_model(f, models.GRADIENT_BOOSTING, "flag", ["x", "kind"]) for f in (frame, frame.crossJoin(spark.range(10)).drop("id")))
+    assert read[0] == read[1] < 100
+    scores = [[r.score for r in models.risk_scores(m, models.GRADIENT_BOOSTING, frame, ["x", "kind"]).collect()] for m in (once, often)]
+    assert scores[0] == pytest.approx(scores[1]) and max(scores[0]) > 0.9 > 0.1 > min(scores[0])
+    assert [n for n, _ in models.feature_importance(once, models.GRADIENT_BOOSTING, frame)] == ["x", "kind_b", "kind_a"]
