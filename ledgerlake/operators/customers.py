@@ -124,13 +124,16 @@ PAYMENT_IDENTITY = [
 ]
 
 
-def final_payments(silver: DataFrame) -> DataFrame:
+def final_payments(silver: DataFrame, tasks: int | None = None) -> DataFrame:
     """One row per payment that the feed sent once or more, with the status received last.
 
     NULL equals NULL and NaN equals NaN.  Among versions received at the same
     time the last status in byte order counts, NULL before any text, so the
-    order of rows does not matter.
+    order of rows does not matter.  A task sorts its payments, so ``tasks`` sets how
+    many it holds; all rows of a payment are brought together first and sorted once.
     """
+    if tasks:
+        silver = silver.repartition(tasks, "transaction_id", "customer_id")
     last = F.max(F.struct("received_at", "status"))
     return silver.groupBy(*PAYMENT_IDENTITY).agg(
         last["status"].alias("status"),
@@ -142,8 +145,10 @@ def final_payments(silver: DataFrame) -> DataFrame:
 
 def with_reused_ids(payments: DataFrame) -> DataFrame:
     """Payments with ``id_reused``, true where another payment has the same transaction id."""
-    ids = payments.groupBy("transaction_id").agg((F.count(F.lit(1)) > 1).alias("id_reused"))
-    return join_lookup(payments, ids, "transaction_id")
+    ids = payments.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    reused = ids.select("transaction_id", F.lit(True).alias("id_reused")).hint("shuffle_hash")  # few, so payments need no sort
+    found = F.coalesce("id_reused", F.when(F.col("transaction_id").isNotNull(), F.lit(False)))
+    return join_lookup(payments, reused, "transaction_id").withColumn("id_reused", found)
 
 
 SEGMENTS = ["low", "medium", "high"]

@@ -144,3 +144,15 @@ def test_forecast_learns_from_the_past_only(spark, sf001, tmp_path):
     report = next((tmp_path / "reports" / "high_risk_forecast").glob("*.json"))
     assert set(json.loads(report.read_text())) == {"test_date", "roc_auc", "pr_auc", "ks"}
     assert os.path.isdir(tmp_path / "models" / "high_risk_forecast")
+
+
+def test_final_payments_are_dealt_over_the_given_tasks(spark):
+    at = dt.datetime(2025, 1, 1)
+    same = ["C1", "A1", "fuel", at, at.date(), 1.0, "USD", "card"]
+    rows = [[i, *same, status, at] for i, status in (("1", "posted"), ("1", "reversed"), ("2", "posted"))]
+    kinds = ["string"] * 4 + ["timestamp", "date", "double", "string", "string", "string", "timestamp"]
+    names = [*customers.PAYMENT_IDENTITY, "status", "received_at"]
+    silver = spark.createDataFrame(rows, ", ".join(f"{n} {k}" for n, k in zip(names, kinds)))
+    final = customers.final_payments(silver, 7)
+    assert final.rdd.getNumPartitions() == 7
+    assert sorted((r.transaction_id, r.status, r.version_count) for r in final.collect()) == [("1", "reversed", 2), ("2", "posted", 1)]
