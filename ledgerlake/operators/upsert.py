@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType, TimestampType
 
-from ledgerlake import settings
 from ledgerlake.functions import parsing
 from ledgerlake.operators import history as hist
 from ledgerlake.sources import schemas
+from ledgerlake.sources.scratch import stored
 
 DEFAULT_BUCKETS = 16
 
@@ -39,12 +39,6 @@ def _bucket(buckets: int):
     return F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("int")
 
 
-def _identity():
-    """Equal for equal versions only; the update time counts to the microsecond."""
-    values = [F.unix_micros(c).alias(c) if c == "profile_updated_at" else F.col(c) for c in _PROFILE_COLUMNS]
-    return F.sha2(F.to_json(F.struct(*values)), 256)
-
-
 def _derive(versions: DataFrame) -> DataFrame:
     """Ranges and current flags for all versions of the customers in ``versions``."""
     order = hist.version_order()
@@ -76,42 +70,37 @@ def create_empty(spark: SparkSession, path: str) -> None:
     spark.createDataFrame([], STORED).write.mode("overwrite").partitionBy("bucket").parquet(path)
 
 
+def _with_new_versions(rows: DataFrame) -> DataFrame:
+    """Stored versions, and those new ones (without a key) that the table does not hold yet, with their keys.
+
+    All steps work within a customer, whose rows are brought together once.  The
+    record hash follows from the other columns and is made after that.
+    """
+    rows = rows.repartition("customer_id").withColumn("record_hash", hist.record_hash())
+    copies = Window.partitionBy(*_PROFILE_COLUMNS, "record_hash")
+    held = F.count("customer_sk").over(copies)
+    place = F.row_number().over(copies.orderBy(F.col("customer_sk").asc_nulls_last()))
+    rows = rows.withColumns({"_held": held, "_place": place})
+    # A new copy's place counts the held ones before it; as many new copies as there are held ones are known.
+    rows = rows.where(F.col("customer_sk").isNotNull() | (F.col("_place") > 2 * F.col("_held"))).drop("_held", "_place")
+    known = F.count("customer_sk").over(Window.partitionBy("customer_id"))
+    so_far = hist.version_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    number = known + F.count_if(F.col("customer_sk").isNull()).over(so_far)
+    numbered = rows.withColumn("_version", number)
+    key = F.coalesce("customer_sk", hist.surrogate_key(F.col("customer_id"), F.col("_version")))
+    return numbered.withColumn("customer_sk", key).drop("_version")
+
+
 def merge_batch(spark: SparkSession, path: str, batch: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
     """Merge raw profile rows into the history table at ``path``."""
-    settings.ensure_checkpoint_dir(spark)
-    incoming = batch.select(*_PROFILE_COLUMNS).withColumn("bucket", _bucket(buckets)).withColumn("_id", _identity())
+    incoming = batch.select(F.lit(None).cast("long").alias("customer_sk"), *_PROFILE_COLUMNS, _bucket(buckets).alias("bucket"))
     touched = sorted(r[0] for r in incoming.select("bucket").distinct().collect())
     if not touched:
         return
-    current = read_history(spark, path).where(F.col("bucket").isin(touched))
-    held = current.select("customer_id", "customer_name", "risk_segment", "city", "risk_score", "profile_updated_at").withColumn(
-        "_id", _identity()
-    ).groupBy("_id").agg(F.count(F.lit(1)).alias("_held"))
-    copy_no = F.row_number().over(Window.partitionBy("_id").orderBy(F.lit(1)))
-    fresh = (
-        incoming.withColumn("_copy", copy_no)
-        .join(held, "_id", "left")
-        .where(F.col("_copy") > F.coalesce(F.col("_held"), F.lit(0)))
-        .drop("_id", "_copy", "_held")
-    )
-    known = current.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_known"))
-    new_order = Window.partitionBy("customer_id").orderBy(
-        F.col("profile_updated_at").asc_nulls_first(), F.col("record_hash").asc_nulls_first()
-    )
-    numbered = (
-        fresh.withColumn("record_hash", hist.record_hash())
-        .join(known, "customer_id", "left")
-        .withColumn("_version", F.coalesce(F.col("_known"), F.lit(0)) + F.row_number().over(new_order))
-    )
-    inserted_rows = numbered.select(
-        hist.surrogate_key(F.col("customer_id"), F.col("_version")).alias("customer_sk"),
-        *_PROFILE_COLUMNS,
-        "record_hash",
-        "bucket",
-    )
-    kept = current.select("customer_sk", *_PROFILE_COLUMNS, "record_hash", "bucket")
-    # Cut the lineage before overwriting: the rebuilt rows are read from the table itself.
-    rebuilt = _derive(kept.unionByName(inserted_rows)).checkpoint(eager=True)
+    current = read_history(spark, path).where(F.col("bucket").isin(touched)).select(*incoming.columns)
+    rebuilt = _derive(_with_new_versions(current.unionByName(incoming)))
+    # Stored before overwriting: the rebuilt rows are read from the table itself.
+    rebuilt = stored(spark, rebuilt.drop("record_hash"), "merged-profiles").withColumn("record_hash", hist.record_hash())
     (
         rebuilt.select(*[f.name for f in STORED.fields])
         .write.mode("overwrite")

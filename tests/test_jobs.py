@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -63,3 +64,21 @@ def test_history_merge_equals_full_build_and_is_idempotent(spark, data_root, tmp
     upsert.merge_batch(spark, path, upsert.month_batch(customers, last), buckets=4)
     after = sorted(tuple(r) for r in upsert.read_history(spark, path).collect())
     assert before == after
+
+
+def test_merged_copies_are_counted_and_keys_stay_unique(spark, tmp_path):
+    """Made-up profiles: one customer in copies, and rows without a customer id in both batches."""
+    path = str(tmp_path / "history")
+    schema = "customer_id string, customer_name string, risk_segment string, city string, risk_score double, profile_updated_at timestamp"
+
+    def profile(customer, city, month):
+        return customer, "A", "low", city, 1.0, dt.datetime(2024, month, 1, tzinfo=dt.timezone.utc)
+
+    first = [profile("C0000000001", "X", 2), profile(None, "X", 2)]
+    second = [profile("C0000000001", "X", 2)] * 3 + [profile("C0000000001", "Y", 1), profile(None, "Y", 3)]
+    upsert.create_empty(spark, path)
+    for batch in (first, second, second):
+        upsert.merge_batch(spark, path, spark.createDataFrame(batch, schema), buckets=2)
+    held = upsert.read_history(spark, path).collect()
+    assert sorted((r.customer_id or "", r.city) for r in held) == [("", "X"), ("", "Y")] + [("C0000000001", "X")] * 3 + [("C0000000001", "Y")]
+    assert len({r.customer_sk for r in held}) == 6 and sum(r.is_current for r in held) == 2
