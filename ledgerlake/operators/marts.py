@@ -150,8 +150,14 @@ def daily_amount_range(silver: DataFrame, start_date: _dt.date, end_date: _dt.da
     )
 
 
-def duplicate_transaction_ids(silver: DataFrame) -> DataFrame:
-    """Transaction ids found in two or more silver rows, with how many."""
+def duplicate_transaction_ids(silver: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Transaction ids found in two or more silver rows, with how many.
+
+    Nearly every id is a group of its own, so a task holds as many ids as it gets
+    payments; ``tasks`` sets over how many they are dealt.
+    """
+    if tasks:
+        silver = silver.select("transaction_id").repartition(tasks, "transaction_id")
     return (
         silver.groupBy("transaction_id")
         .agg(F.count(F.lit(1)).alias("cnt"))

@@ -15,9 +15,6 @@ from ledgerlake.plans import payments
 from ledgerlake.sources import readers, sinks
 from ledgerlake.sources.scratch import stored
 
-#: Payments that one task sorts at a time to find their final status.
-PAYMENTS_PER_TASK = 500_000
-
 
 def linked_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of customers tied together by shared accounts, for fraud review."""
@@ -49,7 +46,7 @@ def denormalised_payments(spark: SparkSession, data_dir: str, lake_dir: str | No
 
 def payment_final_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments that the feed sent more than once, resolved into one row each."""
-    tasks = payments.raw_transactions(spark, data_dir).count() // PAYMENTS_PER_TASK + 1
+    tasks = payments.payment_tasks(spark, data_dir)
     final = stored(spark, customers.final_payments(payments.silver_frame(spark, data_dir), tasks), "final-payments")
     return customers.with_reused_ids(final).select(
         "transaction_id", "customer_id", "event_date", "amount", "currency", "status",

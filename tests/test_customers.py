@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import behaviour, customers
+from ledgerlake.operators import behaviour, customers, marts
 from ledgerlake.plans import customers as C
 from ledgerlake.plans import customers_sql as Q
 from ledgerlake.plans.payments_sql import LAYER_CTES
@@ -156,3 +156,10 @@ def test_final_payments_are_dealt_over_the_given_tasks(spark):
     final = customers.final_payments(silver, 7)
     assert final.rdd.getNumPartitions() == 7
     assert sorted((r.transaction_id, r.status, r.version_count) for r in final.collect()) == [("1", "reversed", 2), ("2", "posted", 1)]
+
+
+def test_repeated_ids_are_counted_in_the_given_tasks(spark):
+    ids = spark.createDataFrame([("T1",), ("T2",), ("T1",), ("T3",), ("T3",), ("T3",)], "transaction_id string")
+    repeated = marts.duplicate_transaction_ids(ids, tasks=5)
+    assert sorted(map(tuple, repeated.collect())) == [("T1", 2), ("T3", 3)]
+    assert repeated._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(transaction_id") == 2  # before and after adaption
