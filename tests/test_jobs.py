@@ -82,3 +82,12 @@ def test_merged_copies_are_counted_and_keys_stay_unique(spark, tmp_path):
     held = upsert.read_history(spark, path).collect()
     assert sorted((r.customer_id or "", r.city) for r in held) == [("", "X"), ("", "Y")] + [("C0000000001", "X")] * 3 + [("C0000000001", "Y")]
     assert len({r.customer_sk for r in held}) == 6 and sum(r.is_current for r in held) == 2
+
+
+def test_reconciliation_judges_payments_once(spark, data_root, tmp_path):
+    kept = os.path.join(spark.conf.get("spark.checkpoint.dir"), "ledgerlake")
+    before = set(os.listdir(kept)) if os.path.isdir(kept) else set()
+    P.reconciliation_report(spark, os.path.join(data_root, "odd"), str(tmp_path))
+    verdicts = [name for name in set(os.listdir(kept)) - before if name.startswith("payment-verdicts")]
+    assert len(verdicts) == 1
+    assert "customer_id" not in spark.read.parquet(os.path.join(kept, verdicts[0])).columns
