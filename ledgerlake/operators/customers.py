@@ -47,15 +47,22 @@ def scorings(scores: DataFrame) -> DataFrame:
     )
 
 
-def risk_features(scores: DataFrame, silver: DataFrame, categories: DataFrame, days: int = BEHAVIOUR_DAYS) -> DataFrame:
+def risk_features(
+    scores: DataFrame, silver: DataFrame, categories: DataFrame, days: int = BEHAVIOUR_DAYS, tasks: int | None = None
+) -> DataFrame:
     """Payment behaviour before each scoring, as it was known on that day, and the next scoring's outcome.
 
     A payment counts for a scoring if its event lies in the ``days`` days that end
     with the scoring date and it had been received by the end of that date.
     Payments are first summed up per customer, event date and the date from
     which they count, so the busiest customer brings a few rows per day to the
-    join, however many payments they make.
+    join, however many payments they make.  Most customers pay once a day at most,
+    so a task holds nearly a group per payment; ``tasks`` sets over how many tasks
+    the payments are dealt for that.
     """
+    if tasks:
+        needed = ["customer_id", "event_date", "received_at", "merchant_category", "amount", "channel"]
+        silver = silver.select(*needed).repartition(tasks, "customer_id", "event_date")
     risky = categories.where("category_group = 'high_risk'").select(
         F.col("merchant_category").alias("category"), F.lit(True).alias("is_risky")
     )
@@ -71,7 +78,8 @@ def risk_features(scores: DataFrame, silver: DataFrame, categories: DataFrame, d
         F.count_if("is_risky").alias("high_risk_count"),
     )
     dates = scorings(scores)
-    scored = dates.select(F.col("customer_id").alias("scored_id"), "score_date").join(
+    # Scorings are few beside days with payments, so these are looked up in a hash table instead of sorted.
+    scored = dates.select(F.col("customer_id").alias("scored_id"), "score_date").hint("shuffle_hash").join(
         daily,
         (F.col("scored_id") == F.col("customer_id"))
         & (F.col("known_from") <= F.col("score_date"))

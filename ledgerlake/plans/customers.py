@@ -27,6 +27,7 @@ def customer_risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
         payments.scan_risk_scores(spark, data_dir),
         payments.silver_frame(spark, data_dir),
         payments.scan_merchant_categories(spark, data_dir),
+        tasks=payments.payment_tasks(spark, data_dir),
     )
 
 

@@ -89,6 +89,9 @@ def test_payments_count_from_the_day_they_were_known(spark):
     )
     categories = spark.createDataFrame([("gambling", "high_risk")], "merchant_category string, category_group string")
     rows = sorted(tuple(r) for r in customers.risk_features(scores, silver, categories).collect())
+    dealt = customers.risk_features(scores, silver, categories, tasks=7)
+    assert sorted(tuple(r) for r in dealt.collect()) == rows
+    assert "REPARTITION_BY_NUM" in dealt._jdf.queryExecution().executedPlan().toString()
     june = dt.date(2025, 6, 20)
     assert rows == [
         ("C1", day, 10, 3, 2001.0, 2, 3, 3, june, 1),
