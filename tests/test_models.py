@@ -121,3 +121,16 @@ def test_tree_models_train_on_counts_of_equal_rows(spark, monkeypatch):
     scores = [[r.score for r in models.risk_scores(m, models.GRADIENT_BOOSTING, frame, ["x", "kind"]).collect()] for m in (once, often)]
     assert scores[0] == pytest.approx(scores[1]) and max(scores[0]) > 0.9 > 0.1 > min(scores[0])
     assert [n for n, _ in models.feature_importance(once, models.GRADIENT_BOOSTING, frame)] == ["x", "kind_b", "kind_a"]
+
+
+def test_alike_rows_run_through_the_trees_once(spark):
+    values = [(float(i % 40), "ab"[i % 2], i % 3 % 2) for i in range(400)]
+    frame = spark.createDataFrame(values + [(None, "a", 1), (3.0, None, 0), (float("nan"), "b", 1)], "x double, kind string, label int")
+    model = models.fit_risk_model(frame, models.RANDOM_FOREST, "label", ["x", "kind"])
+    scored = models.risk_scores(model, models.RANDOM_FOREST, frame, ["x", "kind"])
+    assert "_probability" not in scored._jdf.queryExecution().toString()
+    known = frame.where("x IS NOT NULL AND kind IS NOT NULL")
+    each = {(str(r.x), r.kind): r._probability[1] for r in model.transform(known).collect()}
+    rows = scored.collect()
+    assert len(rows) == 403
+    assert all(r.score == each.get((str(r.x), r.kind)) for r in rows)
