@@ -76,9 +76,9 @@ def load_day(
         arrived = layers.bronze_transactions(raw.where(received == F.lit(load_date)), settings.load_time())
         judged = stored(spark, layers.classify_transactions(arrived, customers), "arrived-payments")
 
-        def replace(table: str, rows: DataFrame) -> None:
+        def replace(table: str, rows: DataFrame, together: bool = False) -> None:
             by, schema = payments.LAYER_TABLES[table][2][0], payments.LAYER_TABLES[table][3]
-            partitions.replace_partitions(spark, _path(spark, table, lake_dir), rows.select(*schema.names), by)
+            partitions.replace_partitions(spark, _path(spark, table, lake_dir), rows.select(*schema.names), by, together=together)
 
         def dates_of(rows: DataFrame) -> list:
             return [r[0] for r in rows.select("event_date").distinct().collect()]  # a few calendar days
@@ -89,7 +89,7 @@ def load_day(
             replace(table, held.unionByName(rows.select(*held.columns)))
         dates = dates_of(silver_rows)
         silver = _read(spark, SILVER, lake_dir)
-        replace(FEATURES, layers.monitoring_features(silver.where(_among("event_date", dates))))
+        replace(FEATURES, layers.monitoring_features(silver.where(_among("event_date", dates))), together=True)
         months = silver.where(F.trunc("event_date", "month").isin(sorted({d.replace(day=1) for d in dates})))
         replace(RISK, marts.customer_risk_summary(months, _read(spark, HISTORY, lake_dir)))
         replace(REVENUE, marts.monthly_revenue_summary(months))
@@ -117,10 +117,11 @@ def loaded_partitions(spark: SparkSession, load_date: _dt.date, lake_dir: str |
     return reduce(DataFrame.unionByName, parts).where("new_payments > 0")
 
 
-def _replace(spark: SparkSession, table: str, rows: DataFrame, values: list, lake_dir: str | None) -> None:
+def _replace(spark: SparkSession, table: str, rows: DataFrame, values: list, lake_dir: str | None, together: bool = False) -> None:
     """Give the listed partitions of a layer table the content ``rows``, which may be none for some of them."""
     _, _, parts, schema = payments.LAYER_TABLES[table]
-    partitions.replace_partitions(spark, _path(spark, table, lake_dir), rows.select(*schema.names), parts[0], among=values)
+    path = _path(spark, table, lake_dir)
+    partitions.replace_partitions(spark, path, rows.select(*schema.names), parts[0], among=values, together=together)
 
 
 def _months(dates: list) -> list:
@@ -156,7 +157,8 @@ def replay_quarantine(spark: SparkSession, customers: DataFrame, lake_dir: str |
         bronze = _read(spark, BRONZE, lake_dir).where(_among("event_date", days))
         _replace(spark, SILVER, layers.silver_transactions(bronze, customers), days, lake_dir)
         silver = _read(spark, SILVER, lake_dir)
-        _replace(spark, FEATURES, layers.monitoring_features(silver.where(_among("event_date", days))), days, lake_dir)
+        features = layers.monitoring_features(silver.where(_among("event_date", days)))
+        _replace(spark, FEATURES, features, days, lake_dir, together=True)
         in_months = silver.where(F.trunc("event_date", "month").isin(_months(days)))
         _replace(spark, REVENUE, marts.monthly_revenue_summary(in_months), _months(days), lake_dir)
     history, held = hist.profile_history(customers), _read(spark, HISTORY, lake_dir)
@@ -193,7 +195,7 @@ def erase_customers(spark: SparkSession, customer_ids: list[str], lake_dir: str
 
     def erase(table: str, days: list) -> None:
         if days:
-            _replace(spark, table, _read(spark, table, lake_dir).where(_among("event_date", days) & ~theirs), days, lake_dir)
+            _replace(spark, table, _read(spark, table, lake_dir).where(_among("event_date", days) & ~theirs), days, lake_dir, together=True)
 
     before, concerned = sizes("rows_before"), days_of(BRONZE)
     for table in (REJECTED, SILVER, FEATURES):

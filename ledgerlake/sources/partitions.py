@@ -23,7 +23,8 @@ def _file_system(spark: SparkSession, path: str) -> tuple:
 
 
 def replace_partitions(
-    spark: SparkSession, path: str, rows: DataFrame, by: str, files: Column | None = None, among: list | None = None
+    spark: SparkSession, path: str, rows: DataFrame, by: str, files: Column | None = None, among: list | None = None,
+    together: bool = False,
 ) -> None:
     """Replace the partitions of the table at ``path`` that ``rows`` has rows for; all others keep their files.
 
@@ -32,12 +33,14 @@ def replace_partitions(
     Call :func:`finish_swap` before reading a table to change it.  ``rows`` may
     read the table itself.  Each partition gets as many files as the
     column ``files`` says, or a few that suit its size.  A column ``_files`` of
-    ``rows`` is not written.
+    ``rows`` is not written.  ``together`` says that a partition's rows lie together
+    already, as those filtered from a table with the same partitions do; they are
+    then written without a shuffle.
     """
     copy = f"{path}/{SWAP_FOLDER}"
-    rows.write.parquet(copy, mode="overwrite")
+    rows.write.parquet(copy, mode="overwrite", compression="zstd")
     new = spark.read.schema(rows.schema).parquet(copy)
-    _swap_in(spark, path, new, by, files)
+    _swap_in(spark, path, new, by, files, together)
     if among:
         filled = {r[0] for r in new.select(by).distinct().collect()}  # one value per partition
         columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in rows.drop(by).schema]
@@ -53,13 +56,15 @@ def replace_partitions(
     system.delete(folder, True)  # written above
 
 
-def _swap_in(spark: SparkSession, path: str, rows: DataFrame, by: str, files: Column | None) -> None:
-    if files is None:
+def _swap_in(spark: SparkSession, path: str, rows: DataFrame, by: str, files: Column | None, together: bool = False) -> None:
+    if together:
+        dealt = rows
+    elif files is None:
         dealt = rows.hint("rebalance", by)
     else:
         number = F.pmod(F.xxhash64(*rows.columns), files)
         dealt = rows.withColumn("_file", number).repartition(by, "_file").drop("_file", "_files")
-    dealt.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy=by)
+    dealt.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy=by, compression="zstd")
 
 
 def finish_swap(spark: SparkSession, path: str, schema: StructType, by: str) -> bool:

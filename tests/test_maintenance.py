@@ -82,6 +82,22 @@ def test_a_loaded_day_equals_a_full_refresh_and_counts_once(spark, feeds, tmp_pa
     assert _files(lake) == after
 
 
+def test_partitions_that_lie_together_are_replaced_without_a_shuffle(spark, tmp_path):
+    path = str(tmp_path / "table")
+    spark.range(40).selectExpr("id", "id % 4 AS part").repartition("part").write.parquet(path, partitionBy="part")
+    rows = spark.read.parquet(path).where("id > 7 AND part < 3")
+    wrote = []
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("replace", "replace")
+    try:
+        partitions.replace_partitions(spark, path, rows, "part", together=True)
+        wrote = [len(tracker.getJobInfo(j).stageIds) for j in tracker.getJobIdsForGroup("replace")]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert wrote and set(wrote) == {1}
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == sorted([3, 7, *range(8, 40)])
+
+
 def test_stored_layers_reconcile_until_a_row_is_lost(spark, feeds, tmp_path):
     raw, customers = feeds
     lake = str(tmp_path)
