@@ -18,6 +18,11 @@ from ledgerlake.operators import history as hist
 from ledgerlake.operators.joins import join_lookup
 
 
+def _with_month(silver: DataFrame) -> DataFrame:
+    """Payments with their month, so that lookups need not carry the exact time along."""
+    return silver.withColumn("month", parsing.utc_month_start("transaction_ts"))
+
+
 def _risk_summary(joined: DataFrame, approximate: bool = False, rsd: float = 0.02) -> DataFrame:
     customers = (
         F.least(F.approx_count_distinct("customer_id", rsd), F.count(F.lit(1)))
@@ -25,8 +30,7 @@ def _risk_summary(joined: DataFrame, approximate: bool = False, rsd: float = 0.0
         else F.countDistinct("customer_id")
     )
     return (
-        joined.withColumn("month", parsing.utc_month_start("transaction_ts"))
-        .groupBy("month", "risk_segment", "city")
+        joined.groupBy("month", "risk_segment", "city")
         .agg(
             customers.alias("active_customers"),
             F.count(F.lit(1)).alias("transaction_count"),
@@ -53,17 +57,17 @@ def customer_risk_summary(silver: DataFrame, history: DataFrame) -> DataFrame:
     are added together unconverted; both are how the summary is defined.
     NULL segment or city form their own groups.
     """
-    return _risk_summary(hist.attach_current_profile(silver, history))
+    return _risk_summary(hist.attach_current_profile(_with_month(silver), history))
 
 
 def approx_customer_risk_summary(silver: DataFrame, history: DataFrame, rsd: float = 0.02) -> DataFrame:
     """The same summary with HyperLogLog++ distinct customer counts (capped at the row count)."""
-    return _risk_summary(hist.attach_current_profile(silver, history), approximate=True, rsd=rsd)
+    return _risk_summary(hist.attach_current_profile(_with_month(silver), history), approximate=True, rsd=rsd)
 
 
 def risk_summary_point_in_time(silver: DataFrame, history_with_times: DataFrame) -> DataFrame:
     """The summary using the profile version in force at each payment's time."""
-    return _risk_summary(hist.attach_profile_as_of(silver, history_with_times))
+    return _risk_summary(hist.attach_profile_as_of(_with_month(silver), history_with_times))
 
 
 def monthly_revenue_summary(silver: DataFrame) -> DataFrame:

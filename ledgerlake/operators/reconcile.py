@@ -127,12 +127,13 @@ def strict_reconciliation_report(
 
 
 def monthly_reconciliation(
-    raw: DataFrame, classified: DataFrame, rejected: DataFrame, silver: DataFrame, monthly_revenue: DataFrame
+    raw: DataFrame, bronze: DataFrame, valid: DataFrame, rejected: DataFrame, silver: DataFrame, monthly_revenue: DataFrame
 ) -> DataFrame:
     """The four strict checks for every UTC month of event time in the raw feed; NULL is a month of its own.
 
-    Each layer is summed up by month on its own and the sums are stacked, so a
-    layer is read once and none is joined with another.  NaN amounts are left
+    ``valid`` holds the bronze rows that satisfy silver's rules.  Each frame is
+    summed up by month on its own and the sums are stacked, so no layer is joined
+    with another.  NaN amounts are left
     out; gold is compared with silver without the revenue groups that hold one.
     """
     month = F.trunc("event_date", "month").alias("month")
@@ -147,9 +148,8 @@ def monthly_reconciliation(
     gold = monthly_revenue.where(~F.isnan("total_amount"))
     parts = [
         raw.groupBy(parsing.utc_month_start(parsing.parse_event_time("transaction_ts")).alias("month")).agg(one.alias("raw_rows")),
-        classified.groupBy(month).agg(
-            one.alias("bronze_rows"), *money.amount_stats(F.when(F.col("is_silver"), F.col("amount")), "valid")[:2]
-        ),
+        bronze.groupBy(month).agg(one.alias("bronze_rows")),
+        valid.groupBy(month).agg(*money.amount_stats("amount", "valid")[:2]),
         rejected.groupBy(month).agg(one.alias("rejected_rows")),
         groups.groupBy("month").agg(F.sum("n").alias("silver_rows"), *sums("a", "silver"), *sums("a", "whole", whole)),
         gold.groupBy("month").agg(*money.amount_stats("total_amount", "gold")[:2]),

@@ -244,9 +244,11 @@ def compact_layers(spark: SparkSession, lake_dir: str | None = None, file_bytes:
 
 def reconcile_stored_layers(spark: SparkSession, raw: DataFrame, customers: DataFrame, lake_dir: str | None = None) -> DataFrame:
     """Compare the layers as stored with the feed and with each other, month by month; also saved as CSV."""
+    bronze = _read(spark, BRONZE, lake_dir)
     report = reconcile.monthly_reconciliation(
         raw,
-        layers.classify_transactions(_read(spark, BRONZE, lake_dir), customers),
+        bronze,
+        layers.silver_transactions(bronze, customers),
         _read(spark, REJECTED, lake_dir),
         _read(spark, SILVER, lake_dir),
         _read(spark, REVENUE, lake_dir),

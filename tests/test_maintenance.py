@@ -82,6 +82,15 @@ def test_a_loaded_day_equals_a_full_refresh_and_counts_once(spark, feeds, tmp_pa
     assert _files(lake) == after
 
 
+def test_payments_are_judged_once_and_stored_day_by_day(spark, feeds):
+    raw, customers = feeds
+    judged = payments.judged_by_day(spark, raw.repartition(6), customers, dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc))
+    files = judged.groupBy("event_date").agg(F.countDistinct("_metadata.file_path").alias("files"), F.count(F.lit(1)).alias("n")).collect()
+    assert {r.files for r in files} == {1} and sum(r.n for r in files) == 29
+    assert judged.where("is_silver").count() == 27
+    assert {str(t) for t, in judged.select("source_system").distinct().collect()} == {"sample_core_banking"}
+
+
 def test_partitions_that_lie_together_are_replaced_without_a_shuffle(spark, tmp_path):
     path = str(tmp_path / "table")
     spark.range(40).selectExpr("id", "id % 4 AS part").repartition("part").write.parquet(path, partitionBy="part")
