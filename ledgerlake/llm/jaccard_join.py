@@ -184,7 +184,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         F.col("first_id").alias("doc_id"), F.col("n_shingles").alias("n"), F.posexplode("regions").alias("place", "region")
     )
     reach = F.expr(f"(n - place) * {100 + percent} div {percent} - n")
-    rows = spread.select("region", "doc_id", "n", reach.alias("reach"), F.col("doc_id").alias("component"))
+    spread = spread.select("region", "doc_id", "n", reach.alias("reach"))
+    # Most regions hold a single document; they are counted out first, so that nothing else about them is gathered.
+    shared = spread.groupBy("region").agg(F.count(F.lit(1)).alias("documents")).where("documents > 1")
+    rows = stored(spark, spread.join(shared, "region", "left_semi"), "shared-regions").withColumn("component", F.col("doc_id"))
     groups, pivots = None, 1
     while True:
         met = stored(spark, _meet(rows, pivots), "regions")

@@ -8,6 +8,7 @@ import re
 import pytest
 
 from ledgerlake.operators.components import components
+from ledgerlake.llm import jaccard_join
 from ledgerlake.llm.jaccard_join import similar_documents
 from ledgerlake.llm.line_dedup import drop_shared_lines
 from tests.llm.rows import documents, prose
@@ -114,6 +115,22 @@ def test_similar_documents_of_odd_rows(spark):
     assert similar_documents(docs.limit(0)).count() == 0
 
 
+def test_documents_that_share_no_shingle_reach_no_region(spark, monkeypatch):
+    rng = random.Random(5)
+    texts = [" ".join(prose(rng, 60)) for _ in range(20)]
+    twins = texts[0] + " end"
+    compared = []
+
+    def meet(rows, pivots, meet=jaccard_join._meet):
+        compared.append({r.doc_id for r in rows.select("doc_id").distinct().collect()})
+        return meet(rows, pivots)
+
+    monkeypatch.setattr(jaccard_join, "_meet", meet)
+    groups = {r.doc_id: r.component_id for r in similar_documents(documents(spark, [*texts, twins])).collect()}
+    assert groups == {i: i for i in range(20)} | {20: 0}
+    assert compared[0] == {0, 20}
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     star = [(7, i) for i in range(200, 240)] + [(3, 7), (9, 9)]
