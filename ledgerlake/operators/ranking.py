@@ -27,7 +27,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake import settings
+from ledgerlake.sources.scratch import stored
 
 # Thresholds of the default sweep: k/20 for k = 1..19 (0.05 to 0.95).
 DEFAULT_GRID = [k / 20 for k in range(1, 20)]
@@ -55,19 +55,15 @@ class ScoreSteps:
 
     ``steps`` has columns score, n, pos, below_n, below_pos; ``total_n`` and
     ``total_pos`` are the row and positive counts of the whole input.  The
-    per-score frame is checkpointed into the shared checkpoint folder, as it
-    feeds three passes.
+    per-score frame is stored in the shared scratch space, as it feeds three
+    passes.
     """
 
     def __init__(self, df: DataFrame, label: str = "label", score: str = "score", bucket_size: int = SCORES_PER_BUCKET):
         rows = scored_rows(df, label, score)
         spark = rows.sparkSession
-        settings.ensure_checkpoint_dir(spark)
-        per_score = (
-            rows.groupBy("score")
-            .agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("pos"))
-            .checkpoint(eager=True)
-        )
+        per_score = rows.groupBy("score").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("pos"))
+        per_score = stored(spark, per_score, "score-steps")
         buckets = max(-(-per_score.count() // bucket_size), spark.sparkContext.defaultParallelism)
         probs = [i / buckets for i in range(1, buckets)]
         sketch = F.percentile_approx("score", probs or [0.5], 20 * buckets)

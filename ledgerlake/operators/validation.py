@@ -7,8 +7,9 @@ threshold.  Review decisions use the best threshold to investigate and
 ``max(0.8, min(1, best + 0.1))`` to reject.  The report also lists each
 model's five most important features.
 
-The scores of all models are written once to the checkpoint folder and every
-metric reads that table, so no model is scored twice.
+The scores of each model are written once and every metric reads that table, so
+no model is scored twice.  Models are trained and measured side by side, as one
+alone leaves executors idle between its many short passes.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake import settings
 from ledgerlake.operators import labels, models, ranking
 from ledgerlake.sources.scratch import stored
 
@@ -96,29 +96,18 @@ def validate_models(
     """
     features = list(features or [c for c in frame.columns if c != label])
     spark = frame.sparkSession
-    settings.ensure_checkpoint_dir(spark)
-    train = models.training_rows(frame, label, features).checkpoint(eager=True)
+    train = stored(spark, models.training_rows(frame, label, features), "training-rows")
     row_count = train.count()
-    fitted = {}
-    scored_parts = []
-    for name in model_names:
+
+    def fit(name: str) -> tuple:
         model = models.fit_risk_model(train, name, label, features)
-        fitted[name] = model
         if model_dir:
             models.save_model(model, f"{model_dir.rstrip('/')}/{name}")
         scored = models.risk_scores(model, name, train, features)
-        scored_parts.append(
-            scored.select(F.lit(name).alias("model"), F.col(label).cast("int").alias("label"), F.col("score"))
-        )
-    all_scores = scored_parts[0]
-    for part in scored_parts[1:]:
-        all_scores = all_scores.unionByName(part)
-    all_scores = all_scores.checkpoint(eager=True)
-
-    rows = []
-    importance_parts = []
-    for name in model_names:
-        scores = all_scores.where(F.col("model") == name).select("label", "score")
+        return model, stored(spark, scored.select(F.col(label).cast("int").alias("label"), "score"), "model-scores")
+
+    def measure(name: str) -> tuple:
+        model, scores = fit(name)
         sweep = ranking.threshold_sweep(scores, thresholds=thresholds)
         best = ranking.best_threshold(sweep, "f1").first()
         best_t = float(best["threshold"])
@@ -128,8 +117,11 @@ def validate_models(
         reject = max(labels.REJECT_THRESHOLD, min(1.0, best_t + 0.1))
         decided = labels.review_decisions(scores, "score", reject=reject, investigate=best_t)
         counts = {r["decision"]: r["n"] for r in labels.decision_counts(decided).collect()}
-        importance_parts.append(models.importance_table(fitted[name], name, train))
-        rows.append((name, best_t, summary, psi, confusion, counts))
+        return (name, best_t, summary, psi, confusion, counts), models.importance_table(model, name, train)
+
+    with ThreadPool(len(model_names)) as pool:
+        measured = pool.map(inheritable_thread_target(spark)(measure), model_names, chunksize=1)
+    rows, importance_parts = zip(*measured)
 
     def r4(v):
         return None if v is None else round(float(v), REPORT_DECIMALS)

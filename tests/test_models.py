@@ -68,6 +68,22 @@ def test_validation_report(spark, data_root):
         assert [t["rank"] for t in r["top_features"]] == [1, 2]
 
 
+def test_each_model_is_measured_on_a_table_of_its_own_scores(spark, monkeypatch):
+    rows = [(i % 2, float(i % 7 + i % 2), float(i % 5)) for i in range(200)]
+    tables = []
+
+    def stored(spark, df, purpose, *by, write=validation.stored):
+        tables.append((purpose, df.columns, write(spark, df, purpose, *by)))
+        return tables[-1][2]
+
+    monkeypatch.setattr(validation, "stored", stored)
+    names = (models.LOGISTIC, models.RANDOM_FOREST)
+    report = validation.validate_models(spark.createDataFrame(rows, "flag int, a double, b double"), "flag", model_names=names)
+    assert sorted(r["model"] for r in report.collect()) == sorted(names)
+    scores = [table for purpose, columns, table in tables if purpose == "model-scores" and columns == ["label", "score"]]
+    assert [table.count() for table in scores] == [200, 200]
+
+
 def test_unknown_model_fails(spark):
     df = spark.createDataFrame([(1, 0.5)], "fraud_flag int, x1 double")
     with pytest.raises(ValueError):
