@@ -58,7 +58,7 @@ def risk_features(
     which they count, so the busiest customer brings a few rows per day to the
     join, however many payments they make.  Most customers pay once a day at most,
     so a task holds nearly a group per payment; ``tasks`` sets over how many tasks
-    the payments are dealt for that.
+    the payments are dealt for that, and then customers with their days and scorings.
     """
     if tasks:
         needed = ["customer_id", "event_date", "received_at", "merchant_category", "amount", "channel"]
@@ -77,6 +77,8 @@ def risk_features(
         F.count_if(F.col("channel") == "card").alias("card_count"),
         F.count_if("is_risky").alias("high_risk_count"),
     )
+    if tasks:
+        daily, scores = daily.repartition(tasks, "customer_id"), scores.repartition(tasks, "customer_id")
     dates = scorings(scores)
     # Scorings are few beside days with payments, so these are looked up in a hash table instead of sorted.
     scored = dates.select(F.col("customer_id").alias("scored_id"), "score_date").hint("shuffle_hash").join(

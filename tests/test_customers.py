@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,6 +101,21 @@ def test_payments_count_from_the_day_they_were_known(spark):
     ]
 
 
+def test_customers_are_dealt_over_as_many_tasks_as_payments(spark):
+    day = dt.date(2025, 3, 31)
+    received = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
+    scores = spark.createDataFrame([(f"C{i}", day, 50, "low") for i in range(60)], "customer_id string, score_date date, risk_score int, risk_segment string")
+    silver = spark.createDataFrame(
+        [(f"C{i % 60}", dt.date(2025, 3, 1), received, "fuel", 5.0, "card") for i in range(300)],
+        "customer_id string, event_date date, received_at timestamp, merchant_category string, amount double, channel string",
+    )
+    categories = spark.createDataFrame([("fuel", "daily")], "merchant_category string, category_group string")
+    features = customers.risk_features(scores, silver, categories, tasks=5)
+    plan = features._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"hashpartitioning\(customer_id#\d+, 5\), REPARTITION_BY_NUM", plan)) >= 2  # scorings and days
+    assert {r.payment_count for r in features.collect()} == {5}
+
+
 def test_behaviour_at_the_edges_of_its_windows(spark):
     at = dt.datetime(2025, 6, 30, 12, tzinfo=dt.timezone.utc)
     ago = lambda **past: at - dt.timedelta(**past)
