@@ -187,6 +187,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     spread = spread.select("region", "doc_id", "n", reach.alias("reach"))
     # Most regions hold a single document; they are counted out first, so that nothing else about them is gathered.
     shared = spread.groupBy("region").agg(F.count(F.lit(1)).alias("documents")).where("documents > 1")
+    shared = shared.hint("merge")  # grows with the documents, so it is not for broadcasting
     rows = stored(spark, spread.join(shared, "region", "left_semi"), "shared-regions").withColumn("component", F.col("doc_id"))
     groups, pivots = None, 1
     while True:
